@@ -246,10 +246,12 @@ def top_category_trends(
     """Monthly rows of the top ``n`` categories, or of a chosen list (empty keeps all)."""
     if categories is None:
         top = top_categories(totals, n).select("category")
-        return monthly.join(F.broadcast(top), "category", "left_semi")
-    if len(categories) == 0:
-        return monthly
-    return monthly.where(F.col("category").isin(list(categories)))
+        chosen = monthly.join(F.broadcast(top), "category", "left_semi")
+    elif len(categories) == 0:
+        chosen = monthly
+    else:
+        chosen = monthly.where(F.col("category").isin(list(categories)))
+    return chosen.select(*monthly.columns)
 
 
 def top_funnel_categories(funnel: DataFrame, n: int = 10) -> DataFrame:

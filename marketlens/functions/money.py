@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 # Default BRL -> USD conversion rate used by the reports.
 USD_RATE = 0.20
 
-_NULL_DOUBLE = F.lit(None).cast("double")
-
 
 def to_cents(col: Column) -> Column:
     """Double amount with two decimals -> exact whole cents (NULL stays NULL)."""
@@ -57,7 +55,7 @@ def ratio_round2(num: Column, den: Column, scale: int = 1) -> Column:
     hundredths = exact_div(abs_a * F.lit(200 * scale) + abs_b, abs_b * F.lit(2))
     sign = (F.signum(a) * F.signum(b)).cast("long")
     value = ((sign * hundredths) / F.lit(100)).cast("double")
-    return F.when(a.isNull() | b.isNull() | (b == 0), _NULL_DOUBLE).otherwise(value)
+    return F.when(a.isNull() | b.isNull() | (b == 0), F.lit(None).cast("double")).otherwise(value)
 
 
 def round2(col: Column) -> Column:

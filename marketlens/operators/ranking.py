@@ -70,9 +70,25 @@ def exact_ntile(
     )
 
 
-def _id_number(key: Column) -> Column:
-    """Order-preserving number from the first 15 hex digits of a hex text id."""
-    return F.conv(F.substring(key, 1, 15), 16, 10).cast("decimal(20,0)").cast("double")
+def _id_number(key: Column, skip: int) -> Column:
+    """Order-preserving number from six characters of ``key`` after its first ``skip``.
+
+    Spark compares text by its UTF-8 bytes, so the bytes read as one unsigned
+    number (48 bits, exact in a double) order like the text itself.
+    """
+    digits = F.rpad(F.hex(F.substring(key, skip + 1, 6)), 12, "0")
+    return F.conv(digits, 16, 10).cast("decimal(20,0)").cast("double")
+
+
+def _common_prefix(a: str | None, b: str | None) -> int:
+    if a is None or b is None:
+        return 0
+    n = 0
+    for x, y in zip(a, b):
+        if x != y:
+            break
+        n += 1
+    return n
 
 
 def approx_ntile(
@@ -87,14 +103,15 @@ def approx_ntile(
 
     Three aggregate passes and no sort: (1) the row count and sketched quantiles of
     ``value`` at the tile cut positions; (2) exact counts of rows below and at each
-    sketched boundary value; (3) within each boundary value's tie group, a sketched
-    quantile of the id so that a boundary may fall inside a tie. A row's tile is one
-    plus the number of boundaries before it, so tiles never decrease along the
-    ordering. With ``accuracy`` A each boundary is within about 2/A of the rows of
-    its exact position. ``key`` is a hex text id.
+    sketched boundary value, with the smallest and largest key of its tie group;
+    (3) within each tie group, a sketched quantile of the key (read as a number
+    after the prefix all keys of the group share) so that a boundary may fall
+    inside a tie. A row's tile is one plus the number of boundaries before it, so
+    tiles never decrease along the ordering. With ``accuracy`` A each boundary is
+    within about 2/A of the rows of its exact position.
     """
-    num = F.coalesce(F.col(value).cast("double"), F.lit(-1.7976931348623157e308))
-    base = df.select("*", num.alias("_v"), _id_number(F.col(key)).alias("_idn"))
+    lowest = F.lit(-1.7976931348623157e308)
+    base = df.withColumn("_v", F.coalesce(F.col(value).cast("double"), lowest))
 
     total = base.count()
     if total == 0:
@@ -104,35 +121,32 @@ def approx_ntile(
     fracs = [min(1.0, max(0.0, c / total)) for c in cuts]
     bounds = base.agg(F.percentile_approx("_v", fracs, accuracy).alias("q")).first()["q"]
 
+    in_group = [F.col("_v") == F.lit(v) for v in bounds]
     tallies = base.agg(
         *[F.count_if(F.col("_v") < F.lit(v)).alias(f"lt{i}") for i, v in enumerate(bounds)],
-        *[F.count_if(F.col("_v") == F.lit(v)).alias(f"eq{i}") for i, v in enumerate(bounds)],
+        *[F.count_if(g).alias(f"eq{i}") for i, g in enumerate(in_group)],
+        *[F.min(F.when(g, F.col(key))).alias(f"lo{i}") for i, g in enumerate(in_group)],
+        *[F.max(F.when(g, F.col(key))).alias(f"hi{i}") for i, g in enumerate(in_group)],
     ).first()
-    within = []
-    for i, (c, v) in enumerate(zip(cuts, bounds)):
+    skips, within = [], []
+    for i, c in enumerate(cuts):
         lt, eq = tallies[f"lt{i}"], tallies[f"eq{i}"]
         within.append(min(1.0, max(0.0, (c - lt) / eq)) if eq else 1.0)
+        skips.append(_common_prefix(tallies[f"lo{i}"], tallies[f"hi{i}"]))
     id_bounds = base.agg(
         *[
             F.percentile_approx(
-                F.when(F.col("_v") == F.lit(v), F.col("_idn")), F.lit(q), accuracy
+                F.when(g, _id_number(F.col(key), skip)), F.lit(q), accuracy
             ).alias(f"id{i}")
-            for i, (v, q) in enumerate(zip(bounds, within))
+            for i, (g, skip, q) in enumerate(zip(in_group, skips, within))
         ]
     ).first()
-    boundary_rows = [(float(v), float(id_bounds[f"id{i}"] or 0.0)) for i, v in enumerate(bounds)]
-    # Boundaries are a handful of values (tiles - 1); they travel as one array literal.
-    bound_list = F.array(
-        *[F.struct(F.lit(v).alias("bv"), F.lit(i).alias("bid")) for v, i in boundary_rows]
-    )
-    passed = F.aggregate(
-        bound_list,
-        F.lit(0),
-        lambda acc, bnd: acc
-        + F.when(
-            (F.col("_v") > bnd["bv"])
-            | ((F.col("_v") == bnd["bv"]) & (F.col("_idn") > bnd["bid"])),
-            1,
-        ).otherwise(0),
-    )
-    return base.withColumn(out, (passed + F.lit(1)).cast("long")).drop("_v", "_idn")
+
+    passed = F.lit(0)
+    for i, (v, skip) in enumerate(zip(bounds, skips)):
+        bid = float(id_bounds[f"id{i}"] or 0.0)
+        after = (F.col("_v") > F.lit(v)) | (
+            (F.col("_v") == F.lit(v)) & (_id_number(F.col(key), skip) > F.lit(bid))
+        )
+        passed = passed + F.when(after, 1).otherwise(0)
+    return base.withColumn(out, (passed + F.lit(1)).cast("long")).drop("_v")

@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from marketlens.functions.dates import month_start, purchase_date
 from marketlens.functions.money import cents_to_amount, ratio_round2, to_cents
 from marketlens.operators.ranking import approx_ntile, exact_ntile
+from marketlens.workspace import ensure_checkpoint_dir
 
 PERSON = "customer_unique_id"
 
@@ -211,8 +212,13 @@ def rfm_metrics(base: DataFrame, tiles: int = 5) -> DataFrame:
 
 
 def approx_rfm_scores(base: DataFrame, tiles: int = 5) -> DataFrame:
-    """RFM scores and segment from sketched tile boundaries (no ordering pass)."""
-    scored = _scored(base, approx_ntile, tiles)
+    """RFM scores and segment from sketched tile boundaries (no ordering pass).
+
+    The base values are checkpointed once, since each tile reads them in several
+    aggregate passes.
+    """
+    ensure_checkpoint_dir(base.sparkSession)
+    scored = _scored(base.checkpoint(eager=True), approx_ntile, tiles)
     return scored.select(
         PERSON,
         "r_score",

@@ -1,15 +1,19 @@
 """Every report and job of the library as a function of ``(spark, data_dir)``.
 
 ``data_dir`` is the folder holding the raw tables (one Parquet file per table).
-Report functions return a lazy DataFrame planned from the raw tables through
-staging and the fact, so Catalyst prunes the columns and joins each report does
-not need. Job functions (staging, the stored fact, saved reports, full refresh)
-write their tables under the shared folder named by ``spark.checkpoint.dir``
-(see :mod:`marketlens.workspace`) and return what they saved.
+Reports read the fact table, which is built from the raw tables once per Spark
+application and stored as Parquet; each report is then a lazy plan over that
+table, with only the columns it needs read. Staging-level queries plan directly
+from the raw tables. Job functions (staging, the stored fact, saved reports,
+full refresh) write their tables under the shared folder named by
+``spark.checkpoint.dir`` (see :mod:`marketlens.workspace`) and return what they
+saved.
 """
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import customers, forecasting, model, sales, stats
@@ -25,17 +29,34 @@ def _staged(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFr
     return raw_tables.staged_from_raw(spark, data_dir, names or raw_tables.FACT_INPUTS)
 
 
-def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.build_fact(_staged(spark, data_dir))
+_BUILT: dict[tuple[str, str], str] = {}
+_BUILD_LOCK = threading.Lock()
+
+
+def _store_fact(spark: SparkSession, data_dir: str) -> str:
+    """Build the fact from the raw tables and store it (replacing the earlier one)."""
+    path = workspace(spark, data_dir, "fact_orders")
+    refresh.store_fact(model.build_fact(_staged(spark, data_dir)), path)
+    _BUILT[(spark.sparkContext.applicationId, path)] = path
+    return path
 
 
 def _stored_fact(spark: SparkSession, data_dir: str) -> str:
-    """Stage the raw tables and store the fact in the workspace; return the fact's path."""
-    staging_dir = workspace(spark, data_dir, "staging")
-    fact_path = workspace(spark, data_dir, "fact_orders")
-    raw_tables.write_staging(spark, data_dir, staging_dir, raw_tables.FACT_INPUTS)
-    refresh.rebuild_fact(spark, staging_dir, fact_path)
-    return fact_path
+    """Path of the stored fact for ``data_dir``, built once per Spark application.
+
+    Like the fact table of a warehouse, the fact is materialised once and every
+    report reads it, so the staging and the four joins are not repeated per
+    report, and reports get column pruning and filter pushdown on Parquet.
+    """
+    path = workspace(spark, data_dir, "fact_orders")
+    with _BUILD_LOCK:
+        if (spark.sparkContext.applicationId, path) not in _BUILT:
+            _store_fact(spark, data_dir)
+    return path
+
+
+def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(_stored_fact(spark, data_dir))
 
 
 # ---- staging and the fact ----
@@ -53,8 +74,10 @@ def parse_order_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage, build and store the fact table; return the stored table."""
-    return spark.read.parquet(_stored_fact(spark, data_dir))
+    """Stage, build and store the fact table (replacing the previous one); return it."""
+    with _BUILD_LOCK:
+        path = _store_fact(spark, data_dir)
+    return spark.read.parquet(path)
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +104,8 @@ def delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    st = _staged(spark, data_dir)
-    return model.etl_quality_checks(st["shop_orders"], model.build_fact(st))
+    orders = _staged(spark, data_dir, "shop_orders")["shop_orders"]
+    return model.etl_quality_checks(orders, _fact(spark, data_dir))
 
 
 # ---- sales reports ----

@@ -1,0 +1,22 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (rows) broadcast to every executor; beyond it joins shuffle.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    Spark's static estimate for a joined or aggregated dimension multiplies its
+    inputs' sizes, so a small dimension would otherwise be shuffled together with
+    the large side. The count is an aggregate over the dimension only; above the
+    limit the join falls back to a shuffle join (with adaptive skew handling).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import fractional_days
 from marketlens.functions.money import USD_RATE, cents_to_amount, convert_cents, to_cents
+from marketlens.operators.joins import broadcast_if_small
 
 PRODUCT_ATTRIBUTES = (
     "product_name_lenght",
@@ -108,8 +109,10 @@ def order_items_enriched(
         cents_to_amount(gmv_cents).alias("item_gmv_brl"),
         cents_to_amount(convert_cents(gmv_cents, usd_rate)).alias("item_gmv_usd"),
     )
-    categories = dim.select(
-        "product_id", "product_category_name_english", "product_category_name_portuguese"
+    categories = broadcast_if_small(
+        dim.select(
+            "product_id", "product_category_name_english", "product_category_name_portuguese"
+        )
     )
     return priced.join(categories, "product_id", "left").select(
         "order_id",

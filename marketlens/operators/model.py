@@ -176,27 +176,37 @@ def fact_orders(
     payments_agg: DataFrame,
     reviews_agg: DataFrame,
 ) -> DataFrame:
-    """Left-join staged orders to their customer, items, payment and review roll-ups.
+    """Orders with their customer, items, payment and review roll-ups.
 
-    Items without an order are dropped; an order without items keeps one row.
-    The order-keyed inputs arrive hash-partitioned on ``order_id`` (staging and the
-    roll-ups), so the three order joins share one partitioning.
+    Same rows as ``orders LEFT JOIN items``: one row per item of an existing order
+    and one row per order without items; items without an order are dropped.
+
+    The plan is shaped for skew. Everything at order grain (customer, payment and
+    review roll-ups, delivery days) is joined first, one row per order. Items then
+    take part in an *inner* join on ``order_id``, which adaptive execution can
+    split when one order holds very many items (a left outer join cannot split its
+    right side). Orders without items come from an anti join against the distinct
+    ordered ids, which are de-duplicated map-side before they move.
     """
     people = customers.select(
         "customer_id", "customer_unique_id", "customer_city", "customer_state"
     )
-    base = orders.join(people, "customer_id", "left").withColumn(
-        "delivery_days",
-        fractional_days(
-            F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
-        ),
-    )
-    items = items_enriched.drop("shipping_limit_date")
-    fact = (
-        base.join(items, "order_id", "left")
+    base = (
+        orders.join(people, "customer_id", "left")
         .join(payments_agg, "order_id", "left")
         .join(reviews_agg, "order_id", "left")
+        .withColumn(
+            "delivery_days",
+            fractional_days(
+                F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
+            ),
+        )
     )
+    items = items_enriched.drop("shipping_limit_date")
+    with_items = items.join(base, "order_id", "inner")
+    ordered = items.select("order_id").distinct()
+    without_items = base.join(ordered, "order_id", "left_anti")
+    fact = with_items.unionByName(without_items, allowMissingColumns=True)
     return fact.select(*FACT_COLUMNS)
 
 

@@ -122,14 +122,6 @@ TEXT_DEFAULTS: dict[str, dict[str, str]] = {
     "order_reviews": {"review_comment_title": "", "review_comment_message": ""},
 }
 
-# Staged tables keyed by order id are deduplicated under a hash partitioning on
-# order_id. A partitioning on a subset of the grouping columns satisfies the
-# all-column de-duplication, and the fact joins on order_id then reuse it
-# instead of shuffling the table a second time.
-ORDER_KEYED: frozenset[str] = frozenset(
-    {"shop_orders", "order_items", "order_payments", "order_reviews"}
-)
-
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -151,15 +143,12 @@ def read_raw_tables(
     return {name: read_raw_table(spark, raw_dir, name) for name in names}
 
 
-def drop_duplicate_rows(df: DataFrame, cluster_by: Iterable[str] = ()) -> DataFrame:
+def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     """Remove rows equal in every column.
 
-    With ``cluster_by`` the rows are first hash-partitioned on those columns, so the
-    result comes out partitioned for a later join or aggregation on them.
+    Spark de-duplicates within each input partition before the shuffle, so even a
+    group of copies holding a large share of the table moves only a few rows.
     """
-    keys = list(cluster_by)
-    if keys:
-        df = df.repartition(*keys)
     return df.dropDuplicates()
 
 
@@ -177,8 +166,7 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
 
 def clean_table(df: DataFrame, name: str) -> DataFrame:
     """De-duplicate, then parse timestamps, then fill text defaults."""
-    cluster = ("order_id",) if name in ORDER_KEYED else ()
-    df = drop_duplicate_rows(df, cluster)
+    df = drop_duplicate_rows(df)
     df = parse_timestamps(df, TIMESTAMP_COLUMNS.get(name, ()))
     return fill_defaults(df, TEXT_DEFAULTS.get(name, {}))
 

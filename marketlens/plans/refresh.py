@@ -3,6 +3,8 @@ then run the business, customer and forecast report families in that order."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +31,23 @@ def rebuild_fact(spark: SparkSession, staging_dir: str, fact_path: str) -> int:
     return store_fact(build_fact(staged), fact_path)
 
 
-def full_refresh_run(spark: SparkSession, raw_dir: str, work_dir: str) -> DataFrame:
-    """Run every step in order; return ``(step, output, rows)`` for what each step saved."""
+def full_refresh_run(
+    spark: SparkSession,
+    raw_dir: str,
+    work_dir: str,
+    fmt: str = "parquet",
+    manifest: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Run every step in order; return ``(step, output, rows)`` for what each step saved.
+
+    Raw tables are Parquet files, or CSV exports with ``fmt="csv"`` (file names
+    from ``manifest``).
+    """
     staging_dir = f"{work_dir}/staging"
     fact_path = f"{work_dir}/fact_orders"
     steps: list[tuple[str, str, int]] = []
 
-    staged = write_staging(spark, raw_dir, staging_dir)
+    staged = write_staging(spark, raw_dir, staging_dir, fmt=fmt, manifest=manifest)
     steps += [("stage", f"stg_{r.table_name}", r.rows_staged) for r in staged.collect()]
     steps.append(("fact", "fact_orders", rebuild_fact(spark, staging_dir, fact_path)))
 

@@ -143,6 +143,58 @@ def read_raw_tables(
     return {name: read_raw_table(spark, raw_dir, name) for name in names}
 
 
+# Texts read as missing values in exported CSV files (the default NA tokens of the
+# pandas CSV reader that produced the original staging tables).
+CSV_MISSING_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
+    "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+# Tables whose quoted text fields may hold line breaks. Such files are read whole
+# (one task per file), so only free-text tables pay for it.
+MULTILINE_TABLES = frozenset({"order_reviews"})
+
+
+def read_raw_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one exported CSV file (with a header) into the table's fixed schema.
+
+    Columns are bound by header name. Every field is read as text, the missing
+    tokens become NULL, and values are converted with ``try_cast`` so junk in a
+    number column becomes NULL instead of failing the load. Ids stay text, so
+    leading zeros survive.
+    """
+    reader = spark.read.options(
+        header="true",
+        inferSchema="false",
+        escape='"',
+        multiLine="true" if name in MULTILINE_TABLES else "false",
+        ignoreLeadingWhiteSpace="false",
+        ignoreTrailingWhiteSpace="false",
+    )
+    text = reader.csv(path)
+    missing = list(CSV_MISSING_TOKENS)
+    cols = []
+    for column, kind in RAW_SCHEMAS[name]:
+        value = F.when(F.col(column).isin(missing), F.lit(None)).otherwise(F.col(column))
+        cols.append((value if kind == "string" else value.try_cast(kind)).alias(column))
+    return text.select(*cols)
+
+
+def read_raw_csv_tables(
+    spark: SparkSession, raw_dir: str, manifest: Mapping[str, str] | None = None
+) -> dict[str, DataFrame]:
+    """Read every table of ``manifest`` (table name -> file name) from ``raw_dir``.
+
+    Without a manifest each table is read from ``<table>.csv``. A missing file is
+    an error.
+    """
+    files = dict(manifest) if manifest else {name: f"{name}.csv" for name in RAW_TABLES}
+    return {
+        name: read_raw_csv_table(spark, f"{raw_dir.rstrip('/')}/{file}", name)
+        for name, file in files.items()
+    }
+
+
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     """Remove rows equal in every column.
 
@@ -191,17 +243,37 @@ def parse_order_timestamps(orders_raw: DataFrame) -> DataFrame:
     )
 
 
+def read_raw(
+    spark: SparkSession,
+    raw_dir: str,
+    name: str,
+    fmt: str = "parquet",
+    manifest: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """One raw table from Parquet (``<table>.parquet``) or CSV exports (``manifest``)."""
+    if fmt == "csv":
+        file = (manifest or {}).get(name, f"{name}.csv")
+        return read_raw_csv_table(spark, f"{raw_dir.rstrip('/')}/{file}", name)
+    return read_raw_table(spark, raw_dir, name)
+
+
 def write_staging(
-    spark: SparkSession, raw_dir: str, staging_dir: str, names: Iterable[str] = RAW_TABLES
+    spark: SparkSession,
+    raw_dir: str,
+    staging_dir: str,
+    names: Iterable[str] = RAW_TABLES,
+    fmt: str = "parquet",
+    manifest: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read, clean and replace each staging table; report rows read and staged.
 
     Both counts are gathered with ``observe`` while the table is written, so each
-    raw table is scanned once.
+    raw table is scanned once. ``fmt="csv"`` reads exported CSV files named by
+    ``manifest`` (table name -> file name).
     """
     summary = []
     for name in names:
-        raw = read_raw_table(spark, raw_dir, name)
+        raw = read_raw(spark, raw_dir, name, fmt, manifest)
         seen, kept = Observation(f"read_{name}"), Observation(f"staged_{name}")
         raw = raw.observe(seen, F.count(F.lit(1)).alias("n"))
         staged = clean_table(raw, name).observe(kept, F.count(F.lit(1)).alias("n"))

@@ -52,3 +52,43 @@ def test_every_key_survives_a_keyed_round_trip(spark, scratch_dir, fmt):
 def test_missing_raw_table_is_an_error(spark, scratch_dir):
     with pytest.raises(AnalysisException):
         read_raw_table(spark, scratch_dir, "shop_orders").count()
+
+
+def test_dirty_csv_export_loads_and_stages(spark, scratch_dir):
+    from marketlens.sources.raw import read_raw_csv_tables, stage_tables
+
+    # Made-up export rows: a repeated row, NA tokens, a bad date, junk in a number
+    # column and a quoted comment holding a line break and doubled quotes.
+    reviews = (
+        "review_id,order_id,review_score,review_comment_title,review_comment_message,"
+        "review_creation_date,review_answer_timestamp\n"
+        'r1,o1,5,NA,"great ""value""\nwould buy again",2018-01-10 00:00:00,2018-01-11 00:00:00\n'
+        'r1,o1,5,NA,"great ""value""\nwould buy again",2018-01-10 00:00:00,2018-01-11 00:00:00\n'
+        "r2,o2,x,,,31/12/2017 10:00,2018-02-30 00:00:00\n"
+    )
+    items = (
+        "order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value\n"
+        "o1,1,p1,s1,2018-01-08 00:00:00,10.50,N/A\n"
+    )
+    for name, text in (("order_reviews", reviews), ("order_items", items)):
+        with open(f"{scratch_dir}/{name}.csv", "w", encoding="utf-8") as fh:
+            fh.write(text)
+    raw = read_raw_csv_tables(
+        spark, scratch_dir, {"order_reviews": "order_reviews.csv", "order_items": "order_items.csv"}
+    )
+    staged = stage_tables(raw)
+    rows = {r.review_id: r for r in staged["order_reviews"].collect()}
+    assert len(rows) == 2
+    assert rows["r1"].review_comment_message == 'great "value"\nwould buy again'
+    assert rows["r1"].review_comment_title == ""
+    assert rows["r2"].review_score is None and rows["r2"].review_creation_date is None
+    assert rows["r2"].review_answer_timestamp is None
+    item = staged["order_items"].first()
+    assert item.price == 10.5 and item.freight_value is None
+
+
+def test_missing_csv_file_is_an_error(spark, scratch_dir):
+    from marketlens.sources.raw import read_raw_csv_tables
+
+    with pytest.raises(AnalysisException):
+        read_raw_csv_tables(spark, scratch_dir, {"shop_orders": "absent.csv"})

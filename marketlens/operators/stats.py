@@ -54,6 +54,73 @@ def delivery_rating_trend(delivery: DataFrame) -> DataFrame:
     return least_squares(delivery, "avg_review_score", "avg_delivery_days")
 
 
+def _t_mass(t: float, dof: int, steps: int = 2000) -> float:
+    """P(0 <= T <= t) for Student's t with ``dof`` degrees of freedom (Simpson's rule)."""
+    v = float(dof)
+    scale = math.exp(math.lgamma((v + 1) / 2) - math.lgamma(v / 2)) / math.sqrt(v * math.pi)
+    h = t / steps
+    total = 0.0
+    for i in range(steps + 1):
+        weight = 1 if i in (0, steps) else (4 if i % 2 else 2)
+        u = i * h
+        total += weight * (1 + u * u / v) ** (-(v + 1) / 2)
+    return scale * total * h / 3
+
+
+def t_quantile_975(dof: int) -> float:
+    """Two-sided 95% Student t quantile (the 0.975 quantile) for ``dof`` degrees of freedom.
+
+    Found by bisection on the distribution function, integrated numerically.
+    """
+    if dof < 1:
+        return math.nan
+    lo, hi = 0.0, 1.0
+    while _t_mass(hi, dof) < 0.475:
+        lo, hi = hi, hi * 2
+    for _ in range(60):
+        mid = (lo + hi) / 2
+        lo, hi = (mid, hi) if _t_mass(mid, dof) < 0.475 else (lo, mid)
+    return (lo + hi) / 2
+
+
+def delivery_rating_band(delivery: DataFrame) -> DataFrame:
+    """Per seller point: the fitted line and its 95% confidence band of the mean.
+
+    The line is the unweighted least-squares fit of :func:`delivery_rating_trend`;
+    the band is ``fitted ± t(n-2) · s · sqrt(1/n + (x - mean x)² / Sxx)``. The fit's
+    five sums come from one aggregate row. Band columns are NULL with fewer than
+    three sellers or constant delivery days.
+    """
+    x, y = F.col("avg_delivery_days"), F.col("avg_review_score")
+    points = delivery.where(x.isNotNull() & y.isNotNull())
+    fit = points.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_slope(y, x).alias("slope"),
+        F.regr_intercept(y, x).alias("intercept"),
+        F.regr_avgx(y, x).alias("mean_x"),
+        F.regr_sxx(y, x).alias("sxx"),
+        F.regr_syy(y, x).alias("syy"),
+        F.regr_sxy(y, x).alias("sxy"),
+    ).first()
+    n = int(fit["n"])
+    fitted = F.lit(None).cast("double")
+    half = F.lit(None).cast("double")
+    if fit["slope"] is not None:
+        fitted = F.lit(fit["intercept"]) + F.lit(fit["slope"]) * x
+        if n > 2 and fit["sxx"]:
+            resid_var = max(fit["syy"] - fit["slope"] * fit["sxy"], 0.0) / (n - 2)
+            spread = F.sqrt(F.lit(1.0 / n) + (x - F.lit(fit["mean_x"])) ** 2 / F.lit(fit["sxx"]))
+            half = F.lit(t_quantile_975(n - 2) * math.sqrt(resid_var)) * spread
+    return points.select(
+        "seller_id",
+        "avg_delivery_days",
+        "avg_review_score",
+        fitted.alias("fitted_score"),
+        (fitted - half).alias("lower_95"),
+        (fitted + half).alias("upper_95"),
+    )
+
+
 def _uniform_key(seed: int, cols: list[str]):
     """A deterministic pseudo-random number in [0, 1) per row, from its identity."""
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])

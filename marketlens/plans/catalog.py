@@ -190,6 +190,10 @@ def delivery_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.delivery_rating_trend(sales.delivery_time_vs_rating(_fact(spark, data_dir)))
 
 
+def delivery_rating_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.delivery_rating_band(sales.delivery_time_vs_rating(_fact(spark, data_dir)))
+
+
 def approx_category_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _approx_categories(_fact(spark, data_dir))
 

@@ -62,3 +62,32 @@ def test_correlation_is_null_for_constant_input(spark):
     assert line.n == 2 and line.slope == 0.0
     flat = stats.price_review_trend(df.selectExpr("category", "3.0 as item_price_brl", "item_price_brl as avg_review_score")).first()
     assert flat.slope is None and flat.intercept is None
+
+
+def test_t_quantiles():
+    import pytest
+
+    # Published two-sided 95% Student t quantiles.
+    table = {1: 12.7062, 2: 4.3027, 3: 3.1824, 5: 2.5706, 10: 2.2281, 30: 2.0423, 120: 1.9799}
+    for dof, value in table.items():
+        assert stats.t_quantile_975(dof) == pytest.approx(value, abs=2e-3)
+
+
+def test_delivery_band_against_brute_force(spark):
+    import numpy as np
+    import pytest
+
+    pts = [("a", 1.0, 4.0), ("b", 2.0, 4.5), ("c", 4.0, 3.0), ("d", 7.0, 2.5), ("e", 9.0, 3.2)]
+    df = spark.createDataFrame(pts, "seller_id string, avg_delivery_days double, avg_review_score double")
+    got = {r.seller_id: r for r in stats.delivery_rating_band(df).collect()}
+    x = np.array([p[1] for p in pts])
+    y = np.array([p[2] for p in pts])
+    slope, intercept = np.polyfit(x, y, 1)
+    resid = y - (intercept + slope * x)
+    s = np.sqrt(resid @ resid / (len(x) - 2))
+    for sid, xi, _ in pts:
+        fitted = intercept + slope * xi
+        half = 3.1824 * s * np.sqrt(1 / len(x) + (xi - x.mean()) ** 2 / ((x - x.mean()) ** 2).sum())
+        assert got[sid].fitted_score == pytest.approx(fitted)
+        assert got[sid].upper_95 == pytest.approx(fitted + half, rel=1e-3)
+        assert got[sid].lower_95 == pytest.approx(fitted - half, rel=1e-3)

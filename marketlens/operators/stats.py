@@ -54,6 +54,48 @@ def delivery_rating_trend(delivery: DataFrame) -> DataFrame:
     return least_squares(delivery, "avg_review_score", "avg_delivery_days")
 
 
+def price_box_by_category(pricing: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per category, the box-plot figures of item price drawn on the pricing page.
+
+    Quartiles are sketched with ``percentile_approx`` (rank error about 1/accuracy
+    of the category's rows), so a category holding most items needs no more memory
+    than a small one. Whiskers reach the most extreme prices within 1.5 × IQR of
+    the box; prices beyond them are counted as outliers. The quartiles come back
+    as one small row per category and are joined to the rows for the second pass.
+    """
+    price = F.col("item_price_brl")
+    rows = pricing.where(price.isNotNull())
+    quartiles = rows.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(price).alias("min_price"),
+        F.percentile_approx(price, [0.25, 0.5, 0.75], accuracy).alias("_q"),
+        F.max(price).alias("max_price"),
+    ).select(
+        "category",
+        "n",
+        "min_price",
+        F.col("_q")[0].alias("q1"),
+        F.col("_q")[1].alias("median"),
+        F.col("_q")[2].alias("q3"),
+        "max_price",
+    )
+    iqr = F.col("q3") - F.col("q1")
+    low_fence, high_fence = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
+    whiskers = (
+        rows.join(quartiles.select("category", "q1", "q3"), "category")
+        .groupBy("category")
+        .agg(
+            F.min(F.when(price >= low_fence, price)).alias("lower_whisker"),
+            F.max(F.when(price <= high_fence, price)).alias("upper_whisker"),
+            F.count_if((price < low_fence) | (price > high_fence)).alias("outliers"),
+        )
+    )
+    return quartiles.join(whiskers, "category").select(
+        "category", "n", "min_price", "lower_whisker", "q1", "median", "q3",
+        "upper_whisker", "max_price", "outliers",
+    ).orderBy("category")
+
+
 def _t_mass(t: float, dof: int, steps: int = 2000) -> float:
     """P(0 <= T <= t) for Student's t with ``dof`` degrees of freedom (Simpson's rule)."""
     v = float(dof)

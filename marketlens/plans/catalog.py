@@ -190,6 +190,12 @@ def delivery_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.delivery_rating_trend(sales.delivery_time_vs_rating(_fact(spark, data_dir)))
 
 
+def price_box_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.price_box_by_category(
+        sales.pricing_distribution_by_category(_fact(spark, data_dir))
+    )
+
+
 def delivery_rating_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.delivery_rating_band(sales.delivery_time_vs_rating(_fact(spark, data_dir)))
 

@@ -91,3 +91,26 @@ def test_delivery_band_against_brute_force(spark):
         assert got[sid].fitted_score == pytest.approx(fitted)
         assert got[sid].upper_95 == pytest.approx(fitted + half, rel=1e-3)
         assert got[sid].lower_95 == pytest.approx(fitted - half, rel=1e-3)
+
+
+def test_price_box_against_brute_force(spark):
+    import numpy as np
+    import pytest
+
+    rng = np.random.default_rng(5)
+    prices = {"big": rng.lognormal(4, 0.6, 3000), "small": np.array([1.0, 2.0, 3.0, 4.0, 100.0])}
+    rows = [(k, float(p), 4.0) for k, ps in prices.items() for p in ps]
+    df = spark.createDataFrame(rows, "category string, item_price_brl double, avg_review_score double")
+    got = {r.category: r for r in stats.price_box_by_category(df).collect()}
+    for key, ps in prices.items():
+        r = got[key]
+        assert r.n == len(ps) and r.min_price == ps.min() and r.max_price == ps.max()
+        for name, q in (("q1", 25), ("median", 50), ("q3", 75)):
+            # Within one rank of the exact order statistic.
+            rank = np.searchsorted(np.sort(ps), getattr(r, name))
+            assert abs(rank - q / 100 * len(ps)) <= max(2, len(ps) / 1000)
+        iqr = r.q3 - r.q1
+        inside = ps[(ps >= r.q1 - 1.5 * iqr) & (ps <= r.q3 + 1.5 * iqr)]
+        assert r.lower_whisker == pytest.approx(inside.min()) and r.upper_whisker == pytest.approx(inside.max())
+        assert r.outliers == len(ps) - len(inside)
+    assert got["small"].outliers == 1

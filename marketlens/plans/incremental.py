@@ -36,6 +36,7 @@ from marketlens.functions.money import USD_RATE, cents_to_amount, to_cents
 from marketlens.operators.forecasting import demand_rows
 from marketlens.operators.model import FACT_COLUMNS, build_fact
 from marketlens.operators.sales import category_col, monthly_growth
+from marketlens.parallel import run_concurrently
 from marketlens.sources.raw import FACT_INPUTS, RAW_SCHEMAS, apply_schema, stage_tables
 
 BUCKET = "order_bucket"
@@ -178,28 +179,36 @@ class FactStore:
         rows = keys.select(key_bucket(F.col(key), self.buckets).alias("b")).distinct().collect()
         return [r.b for r in rows]
 
-    def _stored_for(self, name: str, keys: DataFrame | None) -> DataFrame | None:
+    def _stored_for(
+        self, name: str, keys: DataFrame | None, touched: list[int] | None = None
+    ) -> DataFrame | None:
         """Stored raw rows of ``name``, limited to the key values in ``keys`` if given.
 
-        The bucket filter prunes whole partitions before the semi join.
+        The bucket filter prunes whole partitions before the semi join; ``touched``
+        passes the buckets when the caller already knows them.
         """
         stored = self._read(self._path("raw", name))
         if stored is None:
             return None
         if keys is not None and name in TABLE_KEYS:
             key = TABLE_KEYS[name]
-            stored = stored.where(F.col(BUCKET).isin(self._touched(keys, key))).join(
+            buckets = touched if touched is not None else self._touched(keys, key)
+            stored = stored.where(F.col(BUCKET).isin(buckets)).join(
                 keys.select(key).distinct(), key, "left_semi"
             )
         return stored.select([c for c, _ in RAW_SCHEMAS[name]])
 
     def _rows(
-        self, batch: Mapping[str, DataFrame], name: str, keys: DataFrame | None = None
+        self,
+        batch: Mapping[str, DataFrame],
+        name: str,
+        keys: DataFrame | None = None,
+        touched: list[int] | None = None,
     ) -> DataFrame:
         """Stored and batch rows of ``name`` (limited to ``keys`` if given)."""
         cols = [c for c, _ in RAW_SCHEMAS[name]]
         parts = []
-        stored = self._stored_for(name, keys)
+        stored = self._stored_for(name, keys, touched)
         if stored is not None:
             parts.append(stored)
         if name in batch:
@@ -224,32 +233,32 @@ class FactStore:
             return False
         seq = max(done.values(), default=0) + 1
         pending = self._path("pending", f"batch={batch_id}")
-        batch = self._stored_input(pending, batch)
-        old, new, affected = self._pending_rows(pending, batch)
-        for name, df in batch.items():
-            self._append_new_rows(name, df)
-        self._rewrite_buckets(pending, old, new, affected)
-        for view in self.views:
-            self._update_view(view, seq, old, new)
+        batch = self._batch_input(batch)
+        try:
+            old, new, affected = self._pending_rows(pending, batch)
+            run_concurrently(
+                [lambda n=name, d=df: self._append_new_rows(n, d) for name, df in batch.items()]
+            )
+            self._rewrite_buckets(pending, old, new, affected)
+            run_concurrently([lambda v=view: self._update_view(v, seq, old, new) for view in self.views])
+        finally:
+            for df in batch.values():
+                df.unpersist()
         self.spark.createDataFrame([(seq, batch_id)], "seq bigint, batch_id string").write.mode(
             "append"
         ).parquet(self._path("commits"))
         return True
 
-    def _stored_input(
-        self, pending: str, batch: Mapping[str, DataFrame]
-    ) -> dict[str, DataFrame]:
-        """Store the batch's distinct rows once; later steps (and repeats) read them back."""
-        stored = {}
-        for name, df in batch.items():
-            path = f"{pending}/input/{name}"
-            if self._read(f"{pending}/input_done") is None:
-                apply_schema(df, name).dropDuplicates().write.mode("overwrite").parquet(path)
-            stored[name] = self.spark.read.parquet(path)
-        self.spark.createDataFrame([(1,)], "ok int").write.mode("overwrite").parquet(
-            f"{pending}/input_done"
-        )
-        return stored
+    def _batch_input(self, batch: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """The batch's distinct rows per table, kept in memory while it is merged.
+
+        Cached rows are recomputed from the batch's source if an executor is lost;
+        everything a repeated merge must see unchanged is stored under ``pending``.
+        """
+        return {
+            name: apply_schema(df, name).dropDuplicates().persist()
+            for name, df in batch.items()
+        }
 
     def _affected_orders(self, batch: Mapping[str, DataFrame]) -> DataFrame:
         """Orders whose fact rows can change with this batch."""
@@ -291,9 +300,9 @@ class FactStore:
         affected.write.mode("overwrite").parquet(paths["orders"])
         affected = self.spark.read.parquet(paths["orders"])
         ids = affected.select("order_id")
+        touched = [r[BUCKET] for r in affected.select(BUCKET).distinct().collect()]
 
-        staged = {name: self._rows(batch, name, ids if name in ORDER_TABLES else None)
-                  for name in ORDER_TABLES}
+        staged = {name: self._rows(batch, name, ids, touched) for name in ORDER_TABLES}
         people = staged["shop_orders"].select("customer_id").distinct()
         staged["customers"] = self._rows(batch, "customers", people)
         wanted = staged["order_items"].select("product_id").distinct()
@@ -309,7 +318,6 @@ class FactStore:
         if stored is None:
             before = new.limit(0)
         else:
-            touched = [r[BUCKET] for r in affected.select(BUCKET).distinct().collect()]
             before = stored.where(F.col(BUCKET).isin(touched)).join(
                 affected, ["order_id", BUCKET], "left_semi"
             )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import parse_timestamp
+from marketlens.parallel import run_concurrently
 
 # Fixed schema of every raw table: column name -> Spark type, in file order.
 RAW_SCHEMAS: dict[str, list[tuple[str, str]]] = {
@@ -271,14 +272,16 @@ def write_staging(
     raw table is scanned once. ``fmt="csv"`` reads exported CSV files named by
     ``manifest`` (table name -> file name).
     """
-    summary = []
-    for name in names:
+
+    def stage(name: str) -> tuple[str, int, int]:
         raw = read_raw(spark, raw_dir, name, fmt, manifest)
         seen, kept = Observation(f"read_{name}"), Observation(f"staged_{name}")
         raw = raw.observe(seen, F.count(F.lit(1)).alias("n"))
         staged = clean_table(raw, name).observe(kept, F.count(F.lit(1)).alias("n"))
         staged.write.mode("overwrite").parquet(table_path(staging_dir, name))
-        summary.append((name, int(seen.get["n"]), int(kept.get["n"])))
+        return name, int(seen.get["n"]), int(kept.get["n"])
+
+    summary = run_concurrently([lambda n=name: stage(n) for name in names])
     return spark.createDataFrame(
         summary, "table_name string, rows_read bigint, rows_staged bigint"
     )

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlens.parallel import run_concurrently
+
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -36,7 +38,9 @@ def export_reports(
     spark: SparkSession, reports: Mapping[str, DataFrame], out_dir: str
 ) -> DataFrame:
     """Write each named report under ``out_dir/<name>``; return ``(report, rows)``."""
-    rows = [(name, export_report(df, f"{out_dir}/{name}")) for name, df in reports.items()]
+    rows = run_concurrently(
+        [lambda n=name, d=df: (n, export_report(d, f"{out_dir}/{n}")) for name, df in reports.items()]
+    )
     return spark.createDataFrame(rows, "report string, rows bigint")
 
 

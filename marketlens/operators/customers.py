@@ -48,12 +48,15 @@ def order_level(fact: DataFrame) -> DataFrame:
 
 
 def customer_cohorts(fact: DataFrame) -> DataFrame:
-    """Per person: the first day of the month of their earliest purchase."""
+    """Per person: the first day of the month of their earliest purchase.
+
+    Person-level results are left unsorted: ordering every person would add a
+    full shuffle only for presentation.
+    """
     return (
         customer_rows(fact)
         .groupBy(PERSON)
         .agg(F.min(month_start(F.col("order_purchase_timestamp"))).alias("cohort_month"))
-        .orderBy("cohort_month", PERSON)
     )
 
 
@@ -125,19 +128,18 @@ def _person_activity(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def churned_customers(fact: DataFrame, inactive_days: int = 90) -> DataFrame:
-    """Persons whose last purchase is ``inactive_days`` or more before the data's latest date."""
+    """Persons whose last purchase is ``inactive_days`` or more before the data's latest date.
+
+    Unsorted; :func:`longest_churned` gives the longest-inactive persons first.
+    """
     rows, activity = _person_activity(fact)
     days = F.datediff(latest_purchase_date(rows), F.col("last_purchase_date")).cast("long")
-    return (
-        activity.select(
-            PERSON,
-            "last_purchase_date",
-            days.alias("days_since_last_order"),
-            "lifetime_orders",
-        )
-        .where(F.col("days_since_last_order") >= inactive_days)
-        .orderBy(F.col("days_since_last_order").desc(), PERSON)
-    )
+    return activity.select(
+        PERSON,
+        "last_purchase_date",
+        days.alias("days_since_last_order"),
+        "lifetime_orders",
+    ).where(F.col("days_since_last_order") >= inactive_days)
 
 
 def longest_churned(churn: DataFrame, n: int = 50) -> DataFrame:
@@ -208,7 +210,7 @@ def rfm_metrics(base: DataFrame, tiles: int = 5) -> DataFrame:
         "f_score",
         "m_score",
         rfm_segment(F.col("r_score"), F.col("f_score"), F.col("m_score")).alias("segment"),
-    ).orderBy(F.col("monetary").desc_nulls_last(), PERSON)
+    )
 
 
 def approx_rfm_scores(base: DataFrame, tiles: int = 5) -> DataFrame:

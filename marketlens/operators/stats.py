@@ -169,41 +169,60 @@ def _uniform_key(seed: int, cols: list[str]):
     return (F.abs(h % F.lit(1 << 53)) / F.lit(float(1 << 53))).cast("double")
 
 
-def price_review_sample(
-    fact: DataFrame, n: int = 15_000, seed: int = 42, max_rounds: int = 8
+def sample_rows(
+    df: DataFrame, key: list[str], n: int, seed: int = 42, max_rounds: int = 8
 ) -> DataFrame:
-    """Exactly ``min(n, rows)`` priced, reviewed items, drawn without replacement.
-
-    Each fact row gets a hash key of the seed and its identity (order, item and
-    product rows), and the ``n`` rows with the smallest keys are kept: the same
-    input, ``n`` and seed give the same rows under any partitioning. Rows with
-    identical identity are identical rows, so ties among them cannot change the
-    result. To avoid ordering the whole input, rows are first filtered by a key
-    threshold sized from the row count, widened until at least ``n`` pass.
+    """Exactly ``min(n, rows)`` rows of ``df`` without replacement, the same for any partitioning.
+
+    Each row gets a hash key of the seed and its ``key`` columns, and the ``n``
+    rows with the smallest keys are kept. Rows with equal ``key`` values should be
+    identical rows, so that ties among them cannot change the result. To avoid
+    ordering the whole input, rows are first filtered by a key threshold sized
+    from the row count, widened until at least ``n`` rows pass; only those are
+    ordered.
     """
-    ident = [
-        "order_id",
-        "order_item_id",
-        "product_id",
-        "product_category_name_portuguese",
-        "product_category_name_english",
-    ]
-    rows = fact.where(
-        F.col("item_price_brl").isNotNull() & F.col("avg_review_score").isNotNull()
-    ).select(
-        *ident,
-        category_col().alias("category"),
-        "item_price_brl",
-        "avg_review_score",
-    ).withColumn("_key", _uniform_key(seed, ident))
+    rows = df.withColumn("_key", _uniform_key(seed, key))
     total = rows.count()
-    out_cols = ["category", "item_price_brl", "avg_review_score"]
     if total <= n:
-        return rows.select(*out_cols)
+        return rows.drop("_key")
     frac = min(1.0, (n + 8.0 * math.sqrt(n) + 64.0) / total)
     for _ in range(max_rounds):
         candidates = rows.where(F.col("_key") < F.lit(frac))
         if frac >= 1.0 or candidates.count() >= n:
             break
         frac = min(1.0, frac * 2.0)
-    return candidates.orderBy("_key", *ident).limit(n).select(*out_cols)
+    return candidates.orderBy("_key", *key).limit(n).drop("_key")
+
+
+# Identity of a fact row: its order and item, and the product row it matched.
+FACT_ROW_KEY = [
+    "order_id",
+    "order_item_id",
+    "product_id",
+    "product_category_name_portuguese",
+    "product_category_name_english",
+]
+
+
+def price_review_sample(fact: DataFrame, n: int = 15_000, seed: int = 42) -> DataFrame:
+    """A repeatable sample of ``min(n, rows)`` priced, reviewed items (category, price, score).
+
+    Sampled on the fact rows' identity before projecting, because the projected
+    rows have no key of their own.
+    """
+    rows = fact.where(
+        F.col("item_price_brl").isNotNull() & F.col("avg_review_score").isNotNull()
+    ).select(
+        *FACT_ROW_KEY,
+        category_col().alias("category"),
+        "item_price_brl",
+        "avg_review_score",
+    )
+    return sample_rows(rows, FACT_ROW_KEY, n, seed).select(
+        "category", "item_price_brl", "avg_review_score"
+    )
+
+
+def price_review_trend_on_sample(fact: DataFrame, n: int = 12_000, seed: int = 42) -> DataFrame:
+    """The price-review line fitted to a display sample, as the pricing page draws it."""
+    return price_review_trend(price_review_sample(fact, n, seed))

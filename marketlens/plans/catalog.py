@@ -186,6 +186,10 @@ def price_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.price_review_sample(_fact(spark, data_dir))
 
 
+def price_review_trend_on_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.price_review_trend_on_sample(_fact(spark, data_dir))
+
+
 def delivery_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.delivery_rating_trend(sales.delivery_time_vs_rating(_fact(spark, data_dir)))
 

@@ -62,14 +62,24 @@ def open_envelope(batch: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def _run(
+    stream: DataFrame, handler, checkpoint: str, trigger: Mapping[str, object] | None, wait: bool
+):
+    """Start the stream; by default process all files present and stop.
+
+    ``trigger`` takes ``DataStreamWriter.trigger`` arguments, for example
+    ``{"processingTime": "1 minute"}`` for a job that keeps running. With
+    ``wait=False`` the running query is returned instead of waited for.
+    """
     query = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**dict(trigger or {"availableNow": True}))
         .start()
     )
-    query.awaitTermination()
+    if wait:
+        query.awaitTermination()
+    return query
 
 
 def fact_stream(
@@ -80,12 +90,14 @@ def fact_stream(
     checkpoint: str,
     views: tuple[View, ...] = (),
     files_per_trigger: int = 1,
+    trigger: Mapping[str, object] | None = None,
+    wait: bool = True,
 ) -> FactStore:
     """Keep the fact (and ``views``) current from raw tables read as streams.
 
     ``sources`` maps streamed tables to their folders; ``static`` holds the tables
     read as a whole (such as products and category names), merged once first.
-    Runs until all files present have been processed.
+    By default runs until all files present have been processed (see :func:`_run`).
     """
     store = FactStore(spark, store_root, views=views)
     if static:
@@ -99,7 +111,7 @@ def fact_stream(
         tables = {name: open_envelope(batch, name) for name in sources}
         store.merge(f"stream-{batch_id}", tables)
 
-    _run(reduce(DataFrame.unionByName, streams), handle, checkpoint)
+    _run(reduce(DataFrame.unionByName, streams), handle, checkpoint, trigger, wait)
     return store
 
 
@@ -107,7 +119,8 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err.getCondition() or err):
+        # A folder that was never written, or written with no rows, holds no table yet.
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
@@ -122,6 +135,8 @@ def stage_orders_stream(
     checkpoint: str,
     buckets: int = 64,
     files_per_trigger: int = 1,
+    trigger: Mapping[str, object] | None = None,
+    wait: bool = True,
 ) -> DataFrame:
     """Append each distinct raw order row once, timestamps parsed, to ``staging``.
 
@@ -156,7 +171,13 @@ def stage_orders_stream(
                 BUCKET, "batch_id"
             ).parquet(target)
 
-    _run(read_raw_stream(spark, source, "shop_orders", files_per_trigger), handle, checkpoint)
+    _run(
+        read_raw_stream(spark, source, "shop_orders", files_per_trigger),
+        handle,
+        checkpoint,
+        trigger,
+        wait,
+    )
     staged = _read_or_none(spark, parsed_store)
     if staged is None:
         schema = ", ".join(

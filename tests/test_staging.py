@@ -114,3 +114,10 @@ def test_price_box_against_brute_force(spark):
         assert r.lower_whisker == pytest.approx(inside.min()) and r.upper_whisker == pytest.approx(inside.max())
         assert r.outliers == len(ps) - len(inside)
     assert got["small"].outliers == 1
+
+
+def test_trend_on_sample_uses_all_rows_when_few(spark):
+    fact = _fact_with_copies(spark)
+    full = stats.price_review_trend(sales.pricing_distribution_by_category(fact)).first()
+    sampled = stats.price_review_trend_on_sample(fact, n=12_000).first()
+    assert sampled.n == full.n and sampled.slope == full.slope

@@ -89,6 +89,21 @@ def dim_products(products: DataFrame, category_names: DataFrame) -> DataFrame:
     )
 
 
+def item_gmv(items: DataFrame, usd_rate: float = USD_RATE) -> DataFrame:
+    """Add ``item_gmv_brl`` (price + freight, exact to the cent) and ``item_gmv_usd``.
+
+    USD is the BRL value times ``usd_rate``, rounded half away from zero to the
+    cent; both are NULL when price or freight is NULL.
+    """
+    gmv_cents = to_cents(F.col("price")) + to_cents(F.col("freight_value"))
+    return items.withColumns(
+        {
+            "item_gmv_brl": cents_to_amount(gmv_cents),
+            "item_gmv_usd": cents_to_amount(convert_cents(gmv_cents, usd_rate)),
+        }
+    )
+
+
 def order_items_enriched(
     items: DataFrame, dim: DataFrame, usd_rate: float = USD_RATE
 ) -> DataFrame:
@@ -97,8 +112,7 @@ def order_items_enriched(
     GMV is exact to the cent; USD is rounded half away from zero per item. An item
     with no matching product keeps NULL category names.
     """
-    gmv_cents = to_cents(F.col("price")) + to_cents(F.col("freight_value"))
-    priced = items.select(
+    priced = item_gmv(items, usd_rate).select(
         "order_id",
         "order_item_id",
         "product_id",
@@ -106,8 +120,8 @@ def order_items_enriched(
         "shipping_limit_date",
         F.col("price").alias("item_price_brl"),
         F.col("freight_value").alias("freight_value_brl"),
-        cents_to_amount(gmv_cents).alias("item_gmv_brl"),
-        cents_to_amount(convert_cents(gmv_cents, usd_rate)).alias("item_gmv_usd"),
+        "item_gmv_brl",
+        "item_gmv_usd",
     )
     categories = broadcast_if_small(
         dim.select(

@@ -5,8 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.model import build_fact, etl_quality_checks
 from marketlens.plans.reports import (
@@ -14,15 +13,13 @@ from marketlens.plans.reports import (
     customer_insights_reports,
     demand_forecast_reports,
 )
-from marketlens.sources.raw import read_staged_tables, write_staging
+from marketlens.sources.raw import read_staged_tables, write_staging, write_table
 from marketlens.sources.reports import export_report
 
 
 def store_fact(fact: DataFrame, fact_path: str) -> int:
     """Replace the stored fact table; return its row count (gathered while writing)."""
-    seen = Observation("fact_rows")
-    fact.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(fact_path)
-    return int(seen.get["n"])
+    return write_table(fact, fact_path)
 
 
 def rebuild_fact(spark: SparkSession, staging_dir: str, fact_path: str) -> int:

@@ -287,6 +287,16 @@ def write_staging(
     )
 
 
+def write_table(df: DataFrame, path: str) -> int:
+    """Replace the Parquet table at ``path`` with ``df``; return its row count.
+
+    The count is gathered with ``observe`` during the write, not by a second pass.
+    """
+    seen = Observation("table_rows")
+    df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+    return int(seen.get["n"])
+
+
 def read_staged_tables(
     spark: SparkSession, staging_dir: str, names: Iterable[str] = FACT_INPUTS
 ) -> dict[str, DataFrame]:

@@ -13,12 +13,12 @@ _HERE = Path(__file__).resolve().parent
 _COMMON = "fact_orders"
 
 
-def reference_queries() -> list[str]:
+def sql_reports() -> list[str]:
     """Names of the reports that have a SQL statement."""
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != _COMMON)
 
 
-def reference_sql(name: str) -> str:
+def report_sql(name: str) -> str:
     """The full SQL for report ``name``: staging and fact steps, then the report."""
     common = (_HERE / f"{_COMMON}.sql").read_text()
     body = (_HERE / f"{name}.sql").read_text()

@@ -5,15 +5,15 @@ A :class:`FactStore` holds, under one folder:
 * ``raw/<table>``: every distinct raw row seen so far. Order-keyed tables are
   partitioned by a hash bucket of ``order_id`` so a batch reads only the buckets
   it touches;
-* ``fact``: the fact table, partitioned by the same bucket;
+* ``fact``: the fact table, partitioned by purchase month and the same bucket;
 * ``views/<name>/seq=<n>``: small additive aggregates of the fact (per month and
   category, per week and category, audit counts), one version per batch;
 * ``commits``: the log of merged batches.
 
 Merging a batch recomputes the fact rows of every *affected* order (an order
 with a row in the batch, or whose customer, products or category names appear
-in it) from all raw rows seen so far, and rewrites only the touched buckets with
-dynamic partition overwrite. The affected orders' rows before and after the
+in it) from all raw rows seen so far, and rewrites only the touched (month,
+bucket) partitions with dynamic partition overwrite. The affected orders' rows before and after the
 merge are stored once per batch; views are updated from their difference, which
 is exact because money is summed in whole cents. Every step can be repeated:
 raw rows are appended only if not already stored, the pending rows of a batch
@@ -40,6 +40,7 @@ from marketlens.parallel import run_concurrently
 from marketlens.sources.raw import FACT_INPUTS, RAW_SCHEMAS, apply_schema, stage_tables
 
 BUCKET = "order_bucket"
+MONTH = "order_month_part"  # purchase month of the order ('none' without one)
 ORDER_TABLES = ("shop_orders", "order_items", "order_payments", "order_reviews")
 
 
@@ -47,6 +48,12 @@ def order_bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col("order_id")), F.lit(buckets)).cast("int")
 
 
+def purchase_month_part() -> Column:
+    """The fact's partition month: all rows of an order share their order's month."""
+    month = F.date_format(F.to_date(F.col("order_purchase_timestamp")), "yyyy-MM")
+    return F.coalesce(month, F.lit("none"))
+
+
 @dataclass(frozen=True)
 class View:
     """An additive aggregate of fact rows: contributions summed per key."""
@@ -308,8 +315,8 @@ class FactStore:
         wanted = staged["order_items"].select("product_id").distinct()
         staged["products"] = self._rows(batch, "products", wanted)
         staged["category_names"] = self._rows(batch, "category_names")
-        after = build_fact(stage_tables(staged), self.usd_rate).withColumn(
-            BUCKET, order_bucket(self.buckets)
+        after = build_fact(stage_tables(staged), self.usd_rate).withColumns(
+            {BUCKET: order_bucket(self.buckets), MONTH: purchase_month_part()}
         )
         after.write.mode("overwrite").parquet(paths["new"])
         new = self.spark.read.parquet(paths["new"])
@@ -318,10 +325,10 @@ class FactStore:
         if stored is None:
             before = new.limit(0)
         else:
-            before = stored.where(F.col(BUCKET).isin(touched)).join(
+            before = self._cells(stored, new, touched).join(
                 affected, ["order_id", BUCKET], "left_semi"
             )
-        before.select(*FACT_COLUMNS, BUCKET).write.mode("overwrite").parquet(paths["old"])
+        before.select(*FACT_COLUMNS, BUCKET, MONTH).write.mode("overwrite").parquet(paths["old"])
         self.spark.createDataFrame([(1,)], "ok int").write.mode("overwrite").parquet(paths["done"])
         return self.spark.read.parquet(paths["old"]), new, affected
 
@@ -341,27 +348,40 @@ class FactStore:
         else:
             writer_rows.write.mode("append").parquet(self._path("raw", name))
 
+    @staticmethod
+    def _cells(stored: DataFrame, new: DataFrame, touched: list[int]) -> DataFrame:
+        """Stored fact rows in the (month, bucket) partitions this batch can touch.
+
+        An order keeps its purchase month, so the months of the recomputed rows
+        and the buckets of the affected orders bound every partition it lives in.
+        """
+        months = [r[MONTH] for r in new.select(MONTH).distinct().collect()]
+        return stored.where(F.col(MONTH).isin(months) & F.col(BUCKET).isin(touched))
+
     def _rewrite_buckets(
         self, pending: str, old: DataFrame, new: DataFrame, affected: DataFrame
     ) -> None:
-        """Replace the touched buckets: their unaffected rows plus the recomputed ones."""
+        """Replace the touched (month, bucket) partitions: unaffected rows plus recomputed ones.
+
+        Fresh orders land in the current months, so a batch of new orders rewrites
+        only recent partitions; late rows touch a few partitions of older months.
+        """
         touched = sorted(r[BUCKET] for r in affected.select(BUCKET).distinct().collect())
         if not touched:
             return
-        parts = [new.select(*FACT_COLUMNS, BUCKET)]
+        parts = [new.select(*FACT_COLUMNS, BUCKET, MONTH)]
         stored = self._read(self._path("fact"))
         if stored is not None:
-            keep = stored.where(F.col(BUCKET).isin(touched)).join(
+            keep = self._cells(stored, new, touched).join(
                 affected.select("order_id", BUCKET), ["order_id", BUCKET], "left_anti"
             )
-            parts.append(keep.select(*FACT_COLUMNS, BUCKET))
+            parts.append(keep.select(*FACT_COLUMNS, BUCKET, MONTH))
         staging = f"{pending}/buckets"
         reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(staging)
-        self.spark.read.parquet(staging).select(*FACT_COLUMNS, BUCKET).repartition(
-            BUCKET
-        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(
-            self._path("fact")
-        )
+        content = self.spark.read.parquet(staging).select(*FACT_COLUMNS, BUCKET, MONTH)
+        content.repartition(MONTH, BUCKET).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy(MONTH, BUCKET).parquet(self._path("fact"))
 
     def _update_view(self, view: View, seq: int, old: DataFrame, new: DataFrame) -> None:
         """New view version = previous version + contributions(new) - contributions(old)."""

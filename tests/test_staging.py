@@ -117,7 +117,10 @@ def test_price_box_against_brute_force(spark):
 
 
 def test_trend_on_sample_uses_all_rows_when_few(spark):
+    import pytest
+
     fact = _fact_with_copies(spark)
     full = stats.price_review_trend(sales.pricing_distribution_by_category(fact)).first()
     sampled = stats.price_review_trend_on_sample(fact, n=12_000).first()
-    assert sampled.n == full.n and sampled.slope == full.slope
+    # Same rows, summed in another order: equal up to rounding.
+    assert sampled.n == full.n and sampled.slope == pytest.approx(full.slope, rel=1e-9)

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from marketlens.functions.dates import month_start, purchase_date
 from marketlens.functions.money import cents_to_amount, ratio_round2, to_cents
-from marketlens.operators.ranking import approx_ntile, exact_ntile
+from marketlens.operators.ranking import approx_ntiles, exact_ntile
 from marketlens.workspace import ensure_checkpoint_dir
 
 PERSON = "customer_unique_id"
@@ -185,14 +185,18 @@ def rfm_segment(r: Column, f: Column, m: Column) -> Column:
     )
 
 
-def _scored(base: DataFrame, tile_fn, tiles: int) -> DataFrame:
-    scored = tile_fn(base, "recency", PERSON, "_r", tiles)
-    scored = tile_fn(scored, "frequency", PERSON, "f_score", tiles)
-    scored = tile_fn(scored, "monetary", PERSON, "m_score", tiles)
+def _reverse_recency(scored: DataFrame, tiles: int) -> DataFrame:
     r = (F.lit(tiles + 1) - F.col("_r")).cast("long")
     return scored.withColumn("r_score", r).drop("_r")
 
 
+def _scored(base: DataFrame, tiles: int) -> DataFrame:
+    scored = exact_ntile(base, "recency", PERSON, "_r", tiles)
+    scored = exact_ntile(scored, "frequency", PERSON, "f_score", tiles)
+    scored = exact_ntile(scored, "monetary", PERSON, "m_score", tiles)
+    return _reverse_recency(scored, tiles)
+
+
 def rfm_metrics(base: DataFrame, tiles: int = 5) -> DataFrame:
     """RFM base plus quintile scores and segment.
 
@@ -200,7 +204,7 @@ def rfm_metrics(base: DataFrame, tiles: int = 5) -> DataFrame:
     and are exact: computed with :func:`exact_ntile`, never in one task.
     ``r_score`` is reversed so recent buyers score highest.
     """
-    scored = _scored(base, exact_ntile, tiles)
+    scored = _scored(base, tiles)
     return scored.select(
         PERSON,
         "recency",
@@ -216,11 +220,14 @@ def rfm_metrics(base: DataFrame, tiles: int = 5) -> DataFrame:
 def approx_rfm_scores(base: DataFrame, tiles: int = 5) -> DataFrame:
     """RFM scores and segment from sketched tile boundaries (no ordering pass).
 
-    The base values are checkpointed once, since each tile reads them in several
-    aggregate passes.
+    The base values are checkpointed once, since the three tiles read them in
+    four shared aggregate passes.
     """
     ensure_checkpoint_dir(base.sparkSession)
-    scored = _scored(base.checkpoint(eager=True), approx_ntile, tiles)
+    columns = [("recency", "_r"), ("frequency", "f_score"), ("monetary", "m_score")]
+    scored = _reverse_recency(
+        approx_ntiles(base.checkpoint(eager=True), columns, PERSON, tiles), tiles
+    )
     return scored.select(
         PERSON,
         "r_score",

@@ -101,52 +101,85 @@ def approx_ntile(
 ) -> DataFrame:
     """Add ``out``: a tile from approximate boundaries on (``value`` NULLs first, ``key``).
 
-    Three aggregate passes and no sort: (1) the row count and sketched quantiles of
-    ``value`` at the tile cut positions; (2) exact counts of rows below and at each
-    sketched boundary value, with the smallest and largest key of its tie group;
-    (3) within each tie group, a sketched quantile of the key (read as a number
-    after the prefix all keys of the group share) so that a boundary may fall
-    inside a tie. A row's tile is one plus the number of boundaries before it, so
-    tiles never decrease along the ordering. With ``accuracy`` A each boundary is
-    within about 2/A of the rows of its exact position.
+    One column of :func:`approx_ntiles`.
+    """
+    return approx_ntiles(df, [(value, out)], key, tiles, accuracy)
+
+
+def approx_ntiles(
+    df: DataFrame,
+    columns: list[tuple[str, str]],
+    key: str,
+    tiles: int = 5,
+    accuracy: int = 20_000,
+) -> DataFrame:
+    """Add one tile column per ``(value, out)`` pair, each ordered by (value NULLs first, ``key``).
+
+    Four aggregate passes over the rows, shared by all columns, and no sort:
+    (1) the row count; (2) sketched quantiles of each value at the tile cut
+    positions; (3) exact counts of rows below and at each sketched boundary
+    value, with the smallest and largest key of its tie group; (4) within each
+    tie group, a sketched quantile of the key (read as a number after the prefix
+    all keys of the group share) so that a boundary may fall inside a tie. A
+    row's tile is one plus the number of boundaries before it, so tiles never
+    decrease along the ordering. With ``accuracy`` A each boundary is within
+    about 2/A of the rows of its exact position.
     """
     lowest = F.lit(-1.7976931348623157e308)
-    base = df.withColumn("_v", F.coalesce(F.col(value).cast("double"), lowest))
+    sortable = [f"_v{j}" for j in range(len(columns))]
+    base = df.select(
+        "*",
+        *[
+            F.coalesce(F.col(v).cast("double"), lowest).alias(c)
+            for (v, _), c in zip(columns, sortable)
+        ],
+    )
 
     total = base.count()
     if total == 0:
-        return df.withColumn(out, F.lit(None).cast("long"))
+        return df.select("*", *[F.lit(None).cast("long").alias(out) for _, out in columns])
     b, e = divmod(total, tiles)
     cuts = [k * (b + 1) if k <= e else e * (b + 1) + (k - e) * b for k in range(1, tiles)]
     fracs = [min(1.0, max(0.0, c / total)) for c in cuts]
-    bounds = base.agg(F.percentile_approx("_v", fracs, accuracy).alias("q")).first()["q"]
+    sketched = base.agg(
+        *[F.percentile_approx(c, fracs, accuracy).alias(c) for c in sortable]
+    ).first()
+    bounds = {c: sketched[c] for c in sortable}
+
+    def in_group(c: str, v: float) -> Column:
+        return F.col(c) == F.lit(v)
 
-    in_group = [F.col("_v") == F.lit(v) for v in bounds]
+    groups = [(c, i, v) for c in sortable for i, v in enumerate(bounds[c])]
     tallies = base.agg(
-        *[F.count_if(F.col("_v") < F.lit(v)).alias(f"lt{i}") for i, v in enumerate(bounds)],
-        *[F.count_if(g).alias(f"eq{i}") for i, g in enumerate(in_group)],
-        *[F.min(F.when(g, F.col(key))).alias(f"lo{i}") for i, g in enumerate(in_group)],
-        *[F.max(F.when(g, F.col(key))).alias(f"hi{i}") for i, g in enumerate(in_group)],
+        *[F.count_if(F.col(c) < F.lit(v)).alias(f"lt{c}_{i}") for c, i, v in groups],
+        *[F.count_if(in_group(c, v)).alias(f"eq{c}_{i}") for c, i, v in groups],
+        *[F.min(F.when(in_group(c, v), F.col(key))).alias(f"lo{c}_{i}") for c, i, v in groups],
+        *[F.max(F.when(in_group(c, v), F.col(key))).alias(f"hi{c}_{i}") for c, i, v in groups],
     ).first()
-    skips, within = [], []
-    for i, c in enumerate(cuts):
-        lt, eq = tallies[f"lt{i}"], tallies[f"eq{i}"]
-        within.append(min(1.0, max(0.0, (c - lt) / eq)) if eq else 1.0)
-        skips.append(_common_prefix(tallies[f"lo{i}"], tallies[f"hi{i}"]))
+    skips, within = {}, {}
+    for c, i, _ in groups:
+        lt, eq = tallies[f"lt{c}_{i}"], tallies[f"eq{c}_{i}"]
+        within[c, i] = min(1.0, max(0.0, (cuts[i] - lt) / eq)) if eq else 1.0
+        skips[c, i] = _common_prefix(tallies[f"lo{c}_{i}"], tallies[f"hi{c}_{i}"])
     id_bounds = base.agg(
         *[
             F.percentile_approx(
-                F.when(g, _id_number(F.col(key), skip)), F.lit(q), accuracy
-            ).alias(f"id{i}")
-            for i, (g, skip, q) in enumerate(zip(in_group, skips, within))
+                F.when(in_group(c, v), _id_number(F.col(key), skips[c, i])),
+                F.lit(within[c, i]),
+                accuracy,
+            ).alias(f"id{c}_{i}")
+            for c, i, v in groups
         ]
     ).first()
 
-    passed = F.lit(0)
-    for i, (v, skip) in enumerate(zip(bounds, skips)):
-        bid = float(id_bounds[f"id{i}"] or 0.0)
-        after = (F.col("_v") > F.lit(v)) | (
-            (F.col("_v") == F.lit(v)) & (_id_number(F.col(key), skip) > F.lit(bid))
-        )
-        passed = passed + F.when(after, 1).otherwise(0)
-    return base.withColumn(out, (passed + F.lit(1)).cast("long")).drop("_v")
+    scored = []
+    for (_, out), c in zip(columns, sortable):
+        passed = F.lit(0)
+        for i, v in enumerate(bounds[c]):
+            bid = float(id_bounds[f"id{c}_{i}"] or 0.0)
+            after = (F.col(c) > F.lit(v)) | (
+                in_group(c, v) & (_id_number(F.col(key), skips[c, i]) > F.lit(bid))
+            )
+            passed = passed + F.when(after, 1).otherwise(0)
+        scored.append((passed + F.lit(1)).cast("long").alias(out))
+    return base.select("*", *scored).drop(*sortable)

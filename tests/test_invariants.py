@@ -49,6 +49,22 @@ def test_quintiles_have_equal_sizes(tables):
         assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
 
 
+def test_approximate_scores_stay_next_to_the_exact_ones(tables):
+    _, fact = tables
+    base = customers.rfm_base(fact)
+    exact = customers.rfm_metrics(base)
+    approx = customers.approx_rfm_scores(base)
+    both = exact.join(approx, "customer_unique_id")
+    persons = exact.count()
+    assert approx.count() == both.count() == persons
+    for score in ("r_score", "f_score", "m_score"):
+        gaps = both.agg(
+            F.max(F.abs(exact[score] - approx[score])).alias("worst"),
+            F.count_if(exact[score] != approx[score]).alias("moved"),
+        ).first()
+        assert gaps.worst <= 1 and gaps.moved <= 0.02 * persons
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_root):
     def run(partitions):
         spark.conf.set("spark.sql.shuffle.partitions", str(partitions))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.ranking import approx_ntile, exact_ntile
+from marketlens.operators.ranking import approx_ntile, approx_ntiles, exact_ntile
 
 
 def _people(spark, n, partitions):
@@ -54,3 +54,23 @@ def test_approx_ntile_is_close_and_monotone(spark):
         if r.a != r.e:
             assert abs(r.a - r.e) == 1
             assert min(abs(r.pos - c) for c in cuts) <= 0.01 * n
+
+
+def test_approx_ntiles_scores_several_columns_like_one_at_a_time(spark):
+    n = 2000
+    df = _people(spark, n, 4).withColumn("w", F.pmod(F.xxhash64("pid"), F.lit(97)).cast("double"))
+    fused = approx_ntiles(df, [("v", "a"), ("w", "b")], "pid")
+    alone = approx_ntile(approx_ntile(df, "v", "pid", "a"), "w", "pid", "b")
+    assert sorted(fused.select("pid", "a", "b").collect()) == sorted(alone.select("pid", "a", "b").collect())
+    for value, out in [("v", "a"), ("w", "b")]:
+        tiles = [
+            r[out]
+            for r in fused.orderBy(F.col(value).asc_nulls_first(), "pid").select(out).collect()
+        ]
+        assert tiles == sorted(tiles) and set(tiles) == {1, 2, 3, 4, 5}
+
+
+def test_approx_ntiles_on_no_rows(spark):
+    empty = _people(spark, 10, 2).where(F.lit(False))
+    out = approx_ntiles(empty, [("v", "a"), ("v", "b")], "pid")
+    assert out.columns == ["pid", "v", "a", "b"] and out.count() == 0

@@ -238,9 +238,13 @@ def approx_rfm_scores(base: DataFrame, tiles: int = 5) -> DataFrame:
 
 
 def rfm_segment_sizes(rfm: DataFrame) -> DataFrame:
-    """Persons per segment and their share of all persons, largest first."""
+    """Persons per segment and their share of all persons, largest first.
+
+    The total is summed over the segment tally (five rows at most) rather than
+    counted in a second pass over all persons.
+    """
     sizes = rfm.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"))
-    everyone = rfm.agg(F.count(F.lit(1))).scalar()
+    everyone = F.sum("customers").over(Window.partitionBy())
     return sizes.select(
         "segment",
         "customers",

@@ -191,6 +191,9 @@ def sample_rows(
         if frac >= 1.0 or candidates.count() >= n:
             break
         frac = min(1.0, frac * 2.0)
+    else:
+        # The threshold never reached n rows: order all rows so the size stays exact.
+        candidates = rows
     return candidates.orderBy("_key", *key).limit(n).drop("_key")
 
 

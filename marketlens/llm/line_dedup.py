@@ -59,22 +59,28 @@ def _half_keys(near_line_words: int) -> Column:
 
 
 def _sharing_a_half(first: DataFrame) -> DataFrame:
-    """``(line_key, place)`` of the lines that share a half with another; only they can have a near copy."""
-    halves = first.select("line_key", "place", F.explode("half_keys").alias("half"))
+    """The lines that share a half with another, and whether they share a first and a last half.
+
+    Only they can have a near copy, and only in the other half.
+    """
+    halves = first.select("line_key", "place", F.posexplode("half_keys").alias("which", "half"))
     shared = halves.groupBy("half").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b")).where("a <> b")
-    return halves.join(shared, "half", "left_semi").select("line_key", "place").distinct()
+    return halves.join(shared, "half", "left_semi").groupBy("line_key", "place").agg(
+        F.bool_or(F.col("which") % 2 == 0).alias("same_start"), F.bool_or(F.col("which") % 2 == 1).alias("same_end")
+    )
 
 
 def _near_copies(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     """``(line_key, place)`` of the candidates that are one word from an earlier one.
 
-    Each line gives its own hash and one for each word left out. Lines that replace
-    one word by another agree with the same word left out; a line with a word more
-    agrees, without it, with the whole of the other. Within such a group the earliest
-    line stands for all, so the join returns at most one partner per hash.
+    Each line gives its own hash and one for each word left out of a half that may
+    differ. Lines that replace one word by another agree with the same word left out; a
+    line with a word more agrees, without it, with the whole of the other. Within such
+    a group the earliest line stands for all, so the join returns at most one partner
+    per hash.
     """
     by_document = candidates.groupBy("place.doc_id", "place.text_key").agg(
-        F.collect_list(F.struct("line_key", "place")).alias("found")
+        F.collect_list(F.struct(*candidates.columns)).alias("found")
     )
     texts = _with_text_key(docs).select("doc_id", "text_key", "text").join(by_document.drop("doc_id"), "text_key")
     lines = stored(
@@ -84,13 +90,15 @@ def _near_copies(docs: DataFrame, candidates: DataFrame) -> DataFrame:
         "near-line-candidates",
     )
     size = F.size("words")
-    without = F.transform(
-        F.sequence(F.lit(0), size - 1),
-        lambda k: F.xxhash64(F.concat_ws(" ", F.slice("words", 1, k), F.slice("words", k + 2, size))),
+    gaps = F.expr("sequence(if(same_end, 0, (size(words) - 1) div 2), if(same_start, size(words) - 1, size(words) div 2))")
+    shortened = F.transform(
+        gaps.cast("array<int>"),
+        lambda k: F.struct(
+            k.alias("gap"), F.xxhash64(F.concat_ws(" ", F.slice("words", 1, k), F.slice("words", k + 2, size))).alias("variant")
+        ),
     )
-    shortened = lines.select("line_key", "place", F.posexplode(without).alias("gap", "variant"))
-    whole = lines.select("line_key", "place", F.lit(WHOLE).alias("gap"), F.col("line_key").alias("variant"))
-    variants = shortened.union(whole)
+    whole = F.array(F.struct(F.lit(WHOLE).alias("gap"), F.col("line_key").alias("variant")))
+    variants = stored(lines.select("line_key", "place", F.inline(F.concat(whole, shortened))), "line-variants")
     earliest = (
         variants.groupBy("variant", "gap")
         .agg(F.min(F.struct("place", "line_key")).alias("line"), F.count("*").alias("lines"))

@@ -7,12 +7,12 @@ import json
 import os
 import unicodedata
 from collections.abc import Callable, Iterator
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from marketlens.llm.text_arrays import text_runs
 
@@ -25,10 +25,11 @@ _OTHER_SPLITS = regex.compile("[\x1c-\x1f]")
 _WHITE_SPACE = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
 
 
+@cache
 def byte_symbols() -> list[str]:
     """The character that stands for each byte: itself if it prints, else the next one from U+0100 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in set(printable)]
+    others = sorted(set(range(256)) - set(printable))
     symbols = {byte: chr(byte) for byte in printable} | {byte: chr(256 + k) for k, byte in enumerate(others)}
     return [symbols[byte] for byte in range(256)]
 
@@ -284,11 +285,11 @@ def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges = MergeList(shared.value)
+        decoder = Decoder(merges)
         size = max(merges.tokens) + 1
-        following = [Decoder.feed] * 0
         first, later = [""] * size, [""] * size
         for number in merges.tokens:
-            decoder = Decoder(merges)
+            decoder.started = False
             first[number], later[number] = decoder.feed(number), decoder.feed(number)
         for batch in batches:
             decoded = []
@@ -297,4 +298,4 @@ def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
                 decoded.append("".join([first[n] for n in numbers[:1]] + [later[n] for n in numbers[1:]]))
             yield batch.append_column("decoded", pa.array(decoded, pa.string()))
 
-    return encoded.mapInArrow(decode, encoded.schema.add("decoded", "string"))
+    return encoded.mapInArrow(decode, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))

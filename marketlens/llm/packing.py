@@ -22,6 +22,8 @@ LEARNING_RATE = 0.5
 FULL_SHARE = 0.998
 REFUSED_IN_A_ROW = 20
 RANK_SHARES = 64
+PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+RESULT = PIECE + ", sequence_id long, offset long"
 
 
 def pack_documents(
@@ -52,7 +54,7 @@ def pack_documents(
             kept = batch.drop_columns(["rank"])
             yield kept.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offsets[at]))
 
-    return _ranked(pieces).mapInArrow(place, pieces.schema.add("sequence_id", "long").add("offset", "long"))
+    return _ranked(pieces).mapInArrow(place, RESULT)
 
 
 def document_pieces(docs: DataFrame, path: str | None, capacity: int, end_id: int) -> DataFrame:
@@ -77,7 +79,7 @@ def document_pieces(docs: DataFrame, path: str | None, capacity: int, end_id: in
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long"
+        cut, PIECE
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted timestamp layouts: "YYYY-MM-DD HH:MM:SS" or a bare date "YYYY-MM-DD" (midnight).
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def parse_timestamp(col: Column) -> Column:
@@ -39,11 +39,15 @@ def week_start(ts: Column) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end`` (zone-less timestamps)."""
-    return F.timestamp_diff("SECOND", start, end)
+    """Whole seconds from ``start`` to ``end``, zone-less timestamps without fractions.
+
+    Reckoned by calendar day and time of day, so the session's time zone and its
+    daylight-saving changes have no part in it.
+    """
+    day_seconds = [F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts) for ts in (start, end)]
+    return F.date_diff(F.to_date(end), F.to_date(start)).cast("long") * 86_400 + day_seconds[1] - day_seconds[0]
 
 
 def fractional_days(start: Column, end: Column) -> Column:
     """Fractional days from ``start`` to ``end``; NULL if either is NULL; may be negative."""
-    micros = F.timestamp_diff("MICROSECOND", start, end)
-    return (micros / F.lit(86_400_000_000)).cast("double")
+    return seconds_between(start, end).cast("double") / 86_400

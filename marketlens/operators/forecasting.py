@@ -193,6 +193,15 @@ def _fit_with_fallback(y: np.ndarray, period: int):
         return sarima.fit(y, 0), "ARIMA(1,1,1)"
 
 
+FIT_ERRORS = (ValueError, FloatingPointError, np.linalg.LinAlgError)
+
+
+def _status_row(key, schema: str, status: str) -> pd.DataFrame:
+    """One row for a series without a model: its key and the reason."""
+    columns = [field.split()[0] for field in schema.split(", ")]
+    return pd.DataFrame({c: [{KEY: key, "status": status}.get(c)] for c in columns})
+
+
 def _backtest_group(test_weeks: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("week_start")
@@ -200,13 +209,13 @@ def _backtest_group(test_weeks: int):
         y = pdf["weekly_gmv_brl"].to_numpy(dtype=float)
         weeks = pdf["week_start"].to_numpy()
         if len(y) <= test_weeks + MIN_TRAIN:
-            return pd.DataFrame(
-                {KEY: [key], "week_start": [None], "actual": [None], "predicted": [None],
-                 "model": [None], "period": [None], "status": ["short"]}
-            )
+            return _status_row(key, BACKTEST_SCHEMA, "short")
         train, test = y[:-test_weeks], y[-test_weeks:]
         period = _season(len(train))
-        model, name = _fit_with_fallback(train, period)
+        try:
+            model, name = _fit_with_fallback(train, period)
+        except FIT_ERRORS:
+            return _status_row(key, BACKTEST_SCHEMA, "failed")
         pred, _, _ = sarima.forecast(model, test_weeks)
         return pd.DataFrame(
             {KEY: key, "week_start": weeks[-test_weeks:], "actual": test, "predicted": pred,
@@ -222,12 +231,12 @@ def _forecast_group(future_weeks: int, test_weeks: int):
         key = pdf[KEY].iloc[0]
         y = pdf["weekly_gmv_brl"].to_numpy(dtype=float)
         if len(y) <= test_weeks + MIN_TRAIN:
-            return pd.DataFrame(
-                {KEY: [key], "week_start": [None], "forecast": [None], "lower_ci": [None],
-                 "upper_ci": [None], "model": [None], "period": [None], "status": ["short"]}
-            )
+            return _status_row(key, FORECAST_SCHEMA, "short")
         period = _season(len(y))
-        model, name = _fit_with_fallback(y, period)
+        try:
+            model, name = _fit_with_fallback(y, period)
+        except FIT_ERRORS:
+            return _status_row(key, FORECAST_SCHEMA, "failed")
         mean, lo, hi = sarima.forecast(model, future_weeks)
         last = pd.Timestamp(pdf["week_start"].iloc[-1])
         future = [(last + pd.Timedelta(weeks=h + 1)).date() for h in range(future_weeks)]
@@ -242,7 +251,8 @@ def _forecast_group(future_weeks: int, test_weeks: int):
 def sarima_backtest(series: DataFrame, test_weeks: int = TEST_WEEKS) -> DataFrame:
     """Fit each series' training weeks and predict its last ``test_weeks`` from one origin.
 
-    Short series give one row with status 'short' instead of stopping the run.
+    Short series give one row with status 'short' and series without a usable fit one
+    with status 'failed', instead of stopping the run.
     """
     if test_weeks < 1:
         raise ValueError("test_weeks must be at least 1")
@@ -278,10 +288,14 @@ def forecast_input_series(fact: DataFrame, top_n: int = 3) -> DataFrame:
 def forecast_metrics(fact: DataFrame, top_n: int = 3, test_weeks: int = TEST_WEEKS) -> DataFrame:
     """Holdout MAPE of the seasonal model for the top categories, to 2 decimals, ascending."""
     backtest = sarima_backtest(forecast_input_series(fact, top_n), test_weeks)
-    scored = mape(backtest.where(F.col("status") == "ok"))
-    models = backtest.groupBy(KEY).agg(F.first("model", ignorenulls=True).alias("model"))
     return (
-        scored.join(models, KEY)
+        backtest.where(F.col("status") == "ok")
+        .groupBy(KEY)
+        .agg(
+            (F.avg(ape(F.col("actual"), F.col("predicted"))) * 100).alias("mape_pct"),
+            F.first("model").alias("model"),
+            F.count(F.lit(1)).alias("test_weeks"),
+        )
         .select(KEY, F.round("mape_pct", 2).alias("mape_pct"), "model", "test_weeks")
         .orderBy("mape_pct", KEY)
     )

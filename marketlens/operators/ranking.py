@@ -115,15 +115,15 @@ def approx_ntiles(
 ) -> DataFrame:
     """Add one tile column per ``(value, out)`` pair, each ordered by (value NULLs first, ``key``).
 
-    Four aggregate passes over the rows, shared by all columns, and no sort:
-    (1) the row count; (2) sketched quantiles of each value at the tile cut
-    positions; (3) exact counts of rows below and at each sketched boundary
-    value, with the smallest and largest key of its tie group; (4) within each
-    tie group, a sketched quantile of the key (read as a number after the prefix
-    all keys of the group share) so that a boundary may fall inside a tie. A
-    row's tile is one plus the number of boundaries before it, so tiles never
-    decrease along the ordering. With ``accuracy`` A each boundary is within
-    about 2/A of the rows of its exact position.
+    Aggregate passes over the rows, shared by all columns, and no sort: the row
+    count; sketched quantiles of each value at the tile cut positions; exact counts
+    of rows below and at each boundary value, with the smallest and largest key of
+    its tie group. Where a boundary falls inside a tie, a quantile of the key is
+    sketched in the same way, six characters at a time after the prefix that the
+    tied keys share, until no tie is left. A row's tile is one plus the number of
+    boundaries before it, so tiles never decrease along the ordering. With
+    ``accuracy`` A each boundary is within about 2/A of the rows of its exact
+    position.
     """
     lowest = F.lit(-1.7976931348623157e308)
     sortable = [f"_v{j}" for j in range(len(columns))]
@@ -156,30 +156,37 @@ def approx_ntiles(
         *[F.min(F.when(in_group(c, v), F.col(key))).alias(f"lo{c}_{i}") for c, i, v in groups],
         *[F.max(F.when(in_group(c, v), F.col(key))).alias(f"hi{c}_{i}") for c, i, v in groups],
     ).first()
-    skips, within = {}, {}
-    for c, i, _ in groups:
-        lt, eq = tallies[f"lt{c}_{i}"], tallies[f"eq{c}_{i}"]
-        within[c, i] = min(1.0, max(0.0, (cuts[i] - lt) / eq)) if eq else 1.0
-        skips[c, i] = _common_prefix(tallies[f"lo{c}_{i}"], tallies[f"hi{c}_{i}"])
-    id_bounds = base.agg(
-        *[
-            F.percentile_approx(
-                F.when(in_group(c, v), _id_number(F.col(key), skips[c, i])),
-                F.lit(within[c, i]),
-                accuracy,
-            ).alias(f"id{c}_{i}")
-            for c, i, v in groups
-        ]
-    ).first()
-
+    passed = {(c, i): F.col(c) > F.lit(v) for c, i, v in groups}
+    tied = {(c, i): in_group(c, v) for c, i, v in groups}
+    before = {(c, i): cuts[i] - tallies[f"lt{c}_{i}"] for c, i, _ in groups}
+    while ties := [
+        (g, tallies[f"eq{g[0]}_{g[1]}"], _common_prefix(*(tallies[f"{end}{g[0]}_{g[1]}"] for end in ("lo", "hi"))))
+        for g in tied
+        if 0 < before[g] < tallies[f"eq{g[0]}_{g[1]}"]
+        and tallies[f"lo{g[0]}_{g[1]}"] != tallies[f"hi{g[0]}_{g[1]}"]
+    ]:
+        numbers = {g: _id_number(F.col(key), skip) for g, _, skip in ties}
+        found = base.agg(
+            *[
+                F.percentile_approx(F.when(tied[g], numbers[g]), F.lit(before[g] / size), accuracy).alias(f"id{g[0]}_{g[1]}")
+                for g, size, _ in ties
+            ]
+        ).first()
+        here = {}
+        for g, _, _ in ties:
+            bound = F.lit(found[f"id{g[0]}_{g[1]}"])
+            here[g] = (tied[g] & (numbers[g] < bound), tied[g] & (numbers[g] == bound))
+            passed[g] = passed[g] | (tied[g] & (numbers[g] > bound))
+        tallies = base.agg(
+            *[F.count_if(low).alias(f"lt{c}_{i}") for (c, i), (low, _) in here.items()],
+            *[F.count_if(same).alias(f"eq{c}_{i}") for (c, i), (_, same) in here.items()],
+            *[F.min(F.when(same, F.col(key))).alias(f"lo{c}_{i}") for (c, i), (_, same) in here.items()],
+            *[F.max(F.when(same, F.col(key))).alias(f"hi{c}_{i}") for (c, i), (_, same) in here.items()],
+        ).first()
+        before = {g: before[g] - tallies[f"lt{g[0]}_{g[1]}"] for g in here}
+        tied = {g: same for g, (_, same) in here.items()}
     scored = []
     for (_, out), c in zip(columns, sortable):
-        passed = F.lit(0)
-        for i, v in enumerate(bounds[c]):
-            bid = float(id_bounds[f"id{c}_{i}"] or 0.0)
-            after = (F.col(c) > F.lit(v)) | (
-                in_group(c, v) & (_id_number(F.col(key), skips[c, i]) > F.lit(bid))
-            )
-            passed = passed + F.when(after, 1).otherwise(0)
-        scored.append((passed + F.lit(1)).cast("long").alias(out))
+        boundaries = [F.when(passed[c, i], 1).otherwise(0) for i in range(len(bounds[c]))]
+        scored.append(sum(boundaries, F.lit(1)).cast("long").alias(out))
     return base.select("*", *scored).drop(*sortable)

@@ -87,15 +87,17 @@ def _warmup(period: int) -> int:
 
 
 def _css(params: np.ndarray, w: np.ndarray, period: int) -> float:
-    if np.any(np.abs(params) >= 1.5):
-        return np.inf
-    tail = _shocks(params, w, period)[_warmup(period) :]
-    value = float(np.dot(tail, tail))
+    with np.errstate(over="ignore", invalid="ignore"):
+        tail = _shocks(params, w, period)[_warmup(period) :]
+        value = float(np.dot(tail, tail))
     return value if np.isfinite(value) else np.inf
 
 
-def _nelder_mead(f, x0: np.ndarray, step: float = 0.1, max_iter: int = 400, tol: float = 1e-10):
-    """Minimise ``f`` from ``x0`` with the Nelder-Mead simplex (deterministic)."""
+def _nelder_mead(f, x0: np.ndarray, step: float = 0.1, max_iter: int = 4000, tol: float = 1e-10):
+    """Minimise ``f`` from ``x0`` with the Nelder-Mead simplex (deterministic).
+
+    The value is infinite if ``max_iter`` steps do not reach the minimum.
+    """
     n = len(x0)
     simplex = [x0.astype(float)]
     for i in range(n):
@@ -128,13 +130,14 @@ def _nelder_mead(f, x0: np.ndarray, step: float = 0.1, max_iter: int = 400, tol:
                 best = simplex[0]
                 simplex = [best] + [best + 0.5 * (x - best) for x in simplex[1:]]
                 values = [values[0]] + [f(x) for x in simplex[1:]]
-    i = int(np.argmin(values))
-    return simplex[i], values[i]
+    else:
+        return simplex[int(np.argmin(values))], np.inf
+    return simplex[0], values[0]
 
 
 def min_points(period: int) -> int:
     """Fewest points a fit with this period accepts."""
-    return 2 * (period + 1) + 10 if period else 12
+    return 2 * (period + 1) + 10 if period else 11
 
 
 def fit(y: np.ndarray, period: int) -> Fit:

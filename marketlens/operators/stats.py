@@ -8,12 +8,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.sales import category_col
 
 
+def _varies(col: Column) -> Column:
+    """Whether a column holds two different values; a rounded variance cannot tell."""
+    return F.min(col) < F.max(col)
+
+
 def price_review_correlation(pricing: DataFrame) -> DataFrame:
     """One row: number of rows and the sample Pearson correlation of price and score.
 
@@ -23,9 +28,10 @@ def price_review_correlation(pricing: DataFrame) -> DataFrame:
     x, y = F.col("item_price_brl"), F.col("avg_review_score")
     return pricing.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)).alias(
-            "price_review_corr"
-        ),
+        F.when(
+            _varies(x) & _varies(y),
+            F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)),
+        ).alias("price_review_corr"),
     )
 
 
@@ -38,9 +44,9 @@ def least_squares(df: DataFrame, y: str, x: str) -> DataFrame:
     pairs = df.where(yc.isNotNull() & xc.isNotNull())
     return pairs.agg(
         F.count(F.lit(1)).alias("n"),
-        F.regr_slope(yc, xc).alias("slope"),
-        F.regr_intercept(yc, xc).alias("intercept"),
-        F.regr_r2(yc, xc).alias("r_squared"),
+        F.when(_varies(xc), F.regr_slope(yc, xc)).alias("slope"),
+        F.when(_varies(xc), F.regr_intercept(yc, xc)).alias("intercept"),
+        F.when(_varies(xc), F.regr_r2(yc, xc)).alias("r_squared"),
     )
 
 
@@ -82,7 +88,7 @@ def price_box_by_category(pricing: DataFrame, accuracy: int = 10_000) -> DataFra
     iqr = F.col("q3") - F.col("q1")
     low_fence, high_fence = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
     whiskers = (
-        rows.join(quartiles.select("category", "q1", "q3"), "category")
+        rows.join(F.broadcast(quartiles.select("category", "q1", "q3")), "category")
         .groupBy("category")
         .agg(
             F.min(F.when(price >= low_fence, price)).alias("lower_whisker"),
@@ -137,7 +143,7 @@ def delivery_rating_band(delivery: DataFrame) -> DataFrame:
     points = delivery.where(x.isNotNull() & y.isNotNull())
     fit = points.agg(
         F.count(F.lit(1)).alias("n"),
-        F.regr_slope(y, x).alias("slope"),
+        F.when(_varies(x), F.regr_slope(y, x)).alias("slope"),
         F.regr_intercept(y, x).alias("intercept"),
         F.regr_avgx(y, x).alias("mean_x"),
         F.regr_sxx(y, x).alias("sxx"),

@@ -307,13 +307,13 @@ def forecast_input_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sarima_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest of the forecast categories (the top three by non-canceled GMV)."""
-    return forecasting.sarima_backtest(forecasting.forecast_input_series(_fact(spark, data_dir)))
+    """Backtest of every category's weekly series."""
+    return forecasting.sarima_backtest(_dense_series(spark, data_dir))
 
 
 def sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forward forecast of the forecast categories (the top three by non-canceled GMV)."""
-    return forecasting.sarima_forecast(forecasting.forecast_input_series(_fact(spark, data_dir)))
+    """Forward forecast of every category's weekly series."""
+    return forecasting.sarima_forecast(_dense_series(spark, data_dir))
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,7 +351,7 @@ def forecast_export_by_category(spark: SparkSession, data_dir: str) -> DataFrame
     forecast = forecasting.sarima_forecast(series).where("status = 'ok'")
     export_by_key(forecast, "category", f"{out_dir}/forecasts")
     export_report(forecasting.forecast_metrics(fact), f"{out_dir}/metrics")
-    saved = read_by_key(spark, f"{out_dir}/forecasts", FORECAST_EXPORT_SCHEMA)
+    saved = read_by_key(spark, f"{out_dir}/forecasts", "category", FORECAST_EXPORT_SCHEMA)
     return saved.select(
         "category", "week_start", "forecast", "lower_ci", "upper_ci", "model", "period", "status"
     )
@@ -361,7 +361,7 @@ def export_series_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the dense series one folder per category and read them back."""
     out_dir = workspace(spark, data_dir, "series_by_category")
     export_by_key(_dense_series(spark, data_dir), "category", out_dir, fmt="parquet")
-    saved = read_by_key(spark, out_dir, SERIES_SCHEMA, fmt="parquet")
+    saved = read_by_key(spark, out_dir, "category", SERIES_SCHEMA, fmt="parquet")
     return saved.select("category", "week_start", "weekly_gmv_brl")
 
 

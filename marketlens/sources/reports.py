@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from marketlens.parallel import run_concurrently
 
@@ -58,8 +58,13 @@ def export_by_key(df: DataFrame, key: str, out_dir: str, fmt: str = "csv") -> in
     """Write one folder per key value, replacing the earlier set; return rows written.
 
     Partition folders escape characters such as ``/`` in the value, so every key
-    value gets its own folder and is recovered exactly on reading.
+    value gets its own folder and is recovered exactly on reading. Spark takes an
+    empty folder value for NULL, so a value of underscores only, or of nothing, gets
+    one underscore more.
     """
+    if df.schema[key].dataType == StringType():
+        value = F.col(key)
+        df = df.withColumn(key, F.when(value.rlike(r"\A_*\z"), F.concat(value, F.lit("_"))).otherwise(value))
     seen = Observation("keyed_rows")
     writer = df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").partitionBy(key)
     if fmt == "csv":
@@ -70,14 +75,16 @@ def export_by_key(df: DataFrame, key: str, out_dir: str, fmt: str = "csv") -> in
 
 
 def read_by_key(
-    spark: SparkSession, in_dir: str, schema: StructType | str, fmt: str = "csv"
+    spark: SparkSession, in_dir: str, key: str, schema: StructType | str, fmt: str = "csv"
 ) -> DataFrame:
-    """Read all per-key folders back; the key column comes from the folder names.
+    """Read all per-key folders back; the column ``key`` comes from the folder names.
 
     ``schema`` includes the key column, so its type is taken from the schema and
     not inferred from the folder names.
     """
     reader = spark.read.schema(schema).option("basePath", in_dir)
-    if fmt == "csv":
-        return reader.options(**CSV_OPTIONS).csv(in_dir)
-    return reader.format(fmt).load(in_dir)
+    df = reader.options(**CSV_OPTIONS).csv(in_dir) if fmt == "csv" else reader.format(fmt).load(in_dir)
+    if df.schema[key].dataType != StringType():
+        return df
+    value = F.col(key)
+    return df.withColumn(key, F.when(value.rlike(r"\A_+\z"), F.expr(f"substring(`{key}`, 2)")).otherwise(value))

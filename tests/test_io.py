@@ -41,11 +41,11 @@ def test_missing_report_is_an_empty_table(spark, scratch_dir):
 
 @pytest.mark.parametrize("fmt", ["csv", "parquet"])
 def test_every_key_survives_a_keyed_round_trip(spark, scratch_dir, fmt):
-    keys = ["a/b", "a b", "metrics", "home_linen", "home_linen ", "Home_Linen", "açaí", "x=y", "50%"]
+    keys = ["a/b", "a b", "metrics", "home_linen", "home_linen ", "Home_Linen", "açaí", "x=y", "50%", "", "_"]
     rows = [(k, dt.date(2018, 1, 1) + dt.timedelta(weeks=i), float(i)) for i, k in enumerate(keys)]
     df = spark.createDataFrame(rows, "category string, week_start date, weekly_gmv_brl double")
     assert export_by_key(df, "category", f"{scratch_dir}/series", fmt=fmt) == len(keys)
-    back = read_by_key(spark, f"{scratch_dir}/series", "week_start date, weekly_gmv_brl double, category string", fmt=fmt)
+    back = read_by_key(spark, f"{scratch_dir}/series", "category", "week_start date, weekly_gmv_brl double, category string", fmt=fmt)
     assert sorted(back.select("category", "week_start", "weekly_gmv_brl").collect()) == sorted(df.collect())
 
 

@@ -1,10 +1,10 @@
 """Approximate distinct order counts for very large fact tables.
 
 ``count(DISTINCT order_id)`` per group shuffles every (group, order) pair. A
-HyperLogLog++ sketch (``approx_count_distinct``) is merged map-side instead, so
-only one small sketch per group and partition moves. With a relative standard
-deviation of 1% the estimates stay well inside 5% of the exact counts, and small
-groups are counted exactly by the sketch's sparse mode. GMV stays exact.
+HyperLogLog sketch is merged map-side instead, so only one sketch per group and
+partition moves. It starts as a short list of hashes, which counts small groups
+almost exactly in little memory, and grows to at most 16 KB, with a standard error
+below 1%. GMV stays exact.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from marketlens.functions.money import cents_to_amount, to_cents
 from marketlens.operators.sales import category_col
 
-RSD = 0.01
+LOG_BUCKETS = 14
 
 
 def _approx_orders():
-    return F.greatest(F.approx_count_distinct("order_id", RSD), F.lit(1)).cast("long")
+    return F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("order_id", LOG_BUCKETS)), F.lit(1)).cast("long")
 
 
 def approx_category_order_counts(fact: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import fractional_days, parse_timestamp
-from marketlens.operators import forecasting, ranking, stats
+from marketlens.operators import approx, forecasting, ranking, stats
 
 
 def test_days_ignore_the_session_time_zone(spark):
@@ -50,3 +50,13 @@ def test_short_series_do_not_stop_the_others(spark):
         assert status.keys() == {"22 weeks", "23 weeks", "24 weeks", "35 weeks"}
         assert status["22 weeks"] == "short"
         assert "short" not in {status["23 weeks"], status["24 weeks"], status["35 weeks"]}
+
+
+def test_small_sellers_are_counted_within_five_percent(spark):
+    fact = spark.range(200_000).select(
+        F.concat(F.lit("s"), F.col("id") % 20_000).alias("seller_id"),
+        F.md5(F.col("id").cast("string").cast("binary")).alias("order_id"),
+        F.lit(1.0).alias("item_gmv_brl"),
+    )
+    counts = approx.approx_seller_order_counts(fact).groupBy("approx_orders").count().collect()
+    assert [(r.approx_orders, r["count"]) for r in counts] == [(10, 20_000)]

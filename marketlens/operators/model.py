@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import fractional_days
 from marketlens.functions.money import USD_RATE, cents_to_amount, convert_cents, to_cents
-from marketlens.operators.joins import broadcast_if_small
 
 PRODUCT_ATTRIBUTES = (
     "product_name_lenght",
@@ -123,10 +122,8 @@ def order_items_enriched(
         "item_gmv_brl",
         "item_gmv_usd",
     )
-    categories = broadcast_if_small(
-        dim.select(
-            "product_id", "product_category_name_english", "product_category_name_portuguese"
-        )
+    categories = dim.select(
+        "product_id", "product_category_name_english", "product_category_name_portuguese"
     )
     return priced.join(categories, "product_id", "left").select(
         "order_id",
@@ -192,15 +189,9 @@ def fact_orders(
 ) -> DataFrame:
     """Orders with their customer, items, payment and review roll-ups.
 
-    Same rows as ``orders LEFT JOIN items``: one row per item of an existing order
-    and one row per order without items; items without an order are dropped.
-
-    The plan is shaped for skew. Everything at order grain (customer, payment and
-    review roll-ups, delivery days) is joined first, one row per order. Items then
-    take part in an *inner* join on ``order_id``, which adaptive execution can
-    split when one order holds very many items (a left outer join cannot split its
-    right side). Orders without items come from an anti join against the distinct
-    ordered ids, which are de-duplicated map-side before they move.
+    One row per item of an existing order and one row per order without items; items
+    without an order are dropped. Customer and roll-ups join first, one row per order,
+    so the wide item rows move once.
     """
     people = customers.select(
         "customer_id", "customer_unique_id", "customer_city", "customer_state"
@@ -216,22 +207,23 @@ def fact_orders(
             ),
         )
     )
-    items = items_enriched.drop("shipping_limit_date")
-    with_items = items.join(base, "order_id", "inner")
-    ordered = items.select("order_id").distinct()
-    without_items = base.join(ordered, "order_id", "left_anti")
-    fact = with_items.unionByName(without_items, allowMissingColumns=True)
-    return fact.select(*FACT_COLUMNS)
-
-
-def build_fact(staged: Mapping[str, DataFrame], usd_rate: float = USD_RATE) -> DataFrame:
-    """The fact table from the staged tables, as one lazy plan."""
-    dim = dim_products(staged["products"], staged["category_names"])
-    items = order_items_enriched(staged["order_items"], dim, usd_rate)
+    return base.join(items_enriched, "order_id", "left").select(*FACT_COLUMNS)
+
+
+def build_fact(
+    staged: Mapping[str, DataFrame], usd_rate: float = USD_RATE, dim: DataFrame | None = None
+) -> DataFrame:
+    """The fact table from the staged tables, as one lazy plan.
+
+    ``dim`` is a stored product dimension. Spark knows the size of a stored table and
+    broadcasts it if it is small; without one the dimension is part of the plan.
+    """
+    if dim is None:
+        dim = dim_products(staged["products"], staged["category_names"])
     return fact_orders(
         staged["shop_orders"],
         staged["customers"],
-        items,
+        order_items_enriched(staged["order_items"], dim, usd_rate),
         order_payment_agg(staged["order_payments"], usd_rate),
         order_review_agg(staged["order_reviews"]),
     )

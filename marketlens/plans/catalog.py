@@ -2,7 +2,7 @@
 
 ``data_dir`` is the folder holding the raw tables (one Parquet file per table).
 Reports read the fact table, which is built from the raw tables once per Spark
-application and stored as Parquet; each report is then a lazy plan over that
+application, and again when their files change, and stored as Parquet; each report is then a lazy plan over that
 table, with only the columns it needs read. Staging-level queries plan directly
 from the raw tables. Job functions (staging, the stored fact, saved reports,
 full refresh) write their tables under the shared folder named by
@@ -13,46 +13,59 @@ saved.
 from __future__ import annotations
 
 import threading
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.functions.money import USD_RATE
 from marketlens.operators import customers, forecasting, model, sales, stats
 from marketlens.operators.approx import approx_category_order_counts as _approx_categories
 from marketlens.operators.approx import approx_seller_order_counts as _approx_sellers
 from marketlens.plans import refresh, reports
 from marketlens.sources import raw as raw_tables
 from marketlens.sources.reports import export_by_key, export_report, read_by_key, read_report
-from marketlens.workspace import workspace
+from marketlens.workspace import files_state, workspace
 
 
 def _staged(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     return raw_tables.staged_from_raw(spark, data_dir, names or raw_tables.FACT_INPUTS)
 
 
-_BUILT: dict[tuple[str, str], str] = {}
-_BUILD_LOCK = threading.Lock()
+@dataclass(frozen=True)
+class _StoredFact:
+    """Where a fact is stored, the raw files it was built from, and its exchange rate."""
+
+    folder: str
+    inputs: tuple
+    usd_rate: float
 
 
-def _store_fact(spark: SparkSession, data_dir: str) -> str:
-    """Build the fact from the raw tables and store it (replacing the earlier one)."""
-    path = workspace(spark, data_dir, "fact_orders")
-    refresh.store_fact(model.build_fact(_staged(spark, data_dir)), path)
-    _BUILT[(spark.sparkContext.applicationId, path)] = path
-    return path
+_BUILT: dict[tuple[str, str], _StoredFact] = {}
+_BUILD_LOCK = threading.Lock()
 
 
-def _stored_fact(spark: SparkSession, data_dir: str) -> str:
-    """Path of the stored fact for ``data_dir``, built once per Spark application.
+def _current(spark: SparkSession, data_dir: str, usd_rate: float | None = None) -> str:
+    """Folder of the stored fact; built if this application has none of the raw files as they are now.
 
     Like the fact table of a warehouse, the fact is materialised once and every
-    report reads it, so the staging and the four joins are not repeated per
-    report, and reports get column pruning and filter pushdown on Parquet.
+    report reads it, so the staging and the joins are not repeated per report, and
+    reports get column pruning and filter pushdown on Parquet. A given ``usd_rate``
+    always builds anew and holds for later rebuilds too.
     """
-    path = workspace(spark, data_dir, "fact_orders")
+    root = workspace(spark, data_dir, "fact")
+    key = (spark.sparkContext.applicationId, root)
     with _BUILD_LOCK:
-        if (spark.sparkContext.applicationId, path) not in _BUILT:
-            _store_fact(spark, data_dir)
-    return path
+        inputs = files_state(spark, [raw_tables.table_path(data_dir, n) for n in raw_tables.FACT_INPUTS])
+        known = _BUILT.get(key)
+        if usd_rate is not None or known is None or known.inputs != inputs:
+            rate = usd_rate or (known.usd_rate if known else USD_RATE)
+            folder, _ = refresh.rebuild_fact(_staged(spark, data_dir), root, rate)
+            _BUILT[key] = _StoredFact(folder, inputs, rate)
+        return _BUILT[key].folder
+
+
+def _stored_fact(spark: SparkSession, data_dir: str) -> str:
+    return f"{_current(spark, data_dir)}/fact_orders"
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,11 +86,9 @@ def parse_order_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def build_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage, build and store the fact table (replacing the previous one); return it."""
-    with _BUILD_LOCK:
-        path = _store_fact(spark, data_dir)
-    return spark.read.parquet(path)
+def build_fact_orders(spark: SparkSession, data_dir: str, usd_rate: float = USD_RATE) -> DataFrame:
+    """Stage, build and store the fact table with its audit counts; return it."""
+    return spark.read.parquet(f"{_current(spark, data_dir, usd_rate)}/fact_orders")
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +115,8 @@ def delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = _staged(spark, data_dir, "shop_orders")["shop_orders"]
-    return model.etl_quality_checks(orders, _fact(spark, data_dir))
+    """The audit counts that were recorded when the fact was built."""
+    return spark.read.parquet(f"{_current(spark, data_dir)}/etl_quality_checks")
 
 
 # ---- sales reports ----
@@ -401,5 +412,6 @@ def demand_forecast_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.demand_forecast_reports(spark, fact_path, out_dir)
 
 
-def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.full_refresh_run(spark, data_dir, workspace(spark, data_dir, "refresh"))
+def full_refresh_run(spark: SparkSession, data_dir: str, usd_rate: float = USD_RATE) -> DataFrame:
+    work_dir = workspace(spark, data_dir, "refresh")
+    return refresh.full_refresh_run(spark, data_dir, work_dir, usd_rate=usd_rate)

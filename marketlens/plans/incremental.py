@@ -3,22 +3,27 @@
 A :class:`FactStore` holds, under one folder:
 
 * ``raw/<table>``: every distinct raw row seen so far. Order-keyed tables are
-  partitioned by a hash bucket of ``order_id`` so a batch reads only the buckets
-  it touches;
-* ``fact``: the fact table, partitioned by purchase month and the same bucket;
-* ``views/<name>/seq=<n>``: small additive aggregates of the fact (per month and
-  category, per week and category, audit counts), one version per batch;
+  partitioned by the purchase month of their order, with a part for rows whose order
+  had not arrived; customers and products by a hash bucket of their key;
+* ``fact``: the fact table, partitioned by purchase month and a bucket of ``order_id``;
+* ``views/<name>/<turn>``: small additive aggregates of the fact (per month and
+  category, per week and category, audit counts); two folders take turns, so the last
+  committed version stays while the next is written;
+* ``pending``: what the batch being merged will change;
 * ``commits``: the log of merged batches.
 
 Merging a batch recomputes the fact rows of every *affected* order (an order
 with a row in the batch, or whose customer, products or category names appear
-in it) from all raw rows seen so far, and rewrites only the touched (month,
-bucket) partitions with dynamic partition overwrite. The affected orders' rows before and after the
-merge are stored once per batch; views are updated from their difference, which
-is exact because money is summed in whole cents. Every step can be repeated:
-raw rows are appended only if not already stored, the pending rows of a batch
-are reused when present, and a batch in the commit log is skipped. Stopping at
-any point and merging the same batches again gives the same tables.
+in it) and rewrites only the touched (month, bucket) partitions. The order ids of the
+fact tell in which months the affected orders lie, so a batch of new orders reads no
+older raw rows.
+
+All that a merge will write is computed and stored under ``pending`` before the first
+table changes. A merge that stopped half-way is finished by merging the same batch
+again: it takes the stored rows and never reads a half-replaced fact. Raw rows are
+appended only if not already stored, and a batch in the commit log is skipped. Views
+are updated from the affected rows before and after, which is exact because money is
+summed in whole cents.
 """
 
 from __future__ import annotations
@@ -40,18 +45,27 @@ from marketlens.parallel import run_concurrently
 from marketlens.sources.raw import FACT_INPUTS, RAW_SCHEMAS, apply_schema, stage_tables
 
 BUCKET = "order_bucket"
-MONTH = "order_month_part"  # purchase month of the order ('none' without one)
+MONTH = "order_month_part"  # purchase month of the order
+NO_MONTH = "none"  # an order without a purchase time, or rows whose order has not arrived
 ORDER_TABLES = ("shop_orders", "order_items", "order_payments", "order_reviews")
 
+# Other stored raw tables are looked up by key: their rows are partitioned by a bucket of it.
+BUCKETED_KEYS = {"customers": "customer_id", "products": "product_id"}
 
-def order_bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col("order_id")), F.lit(buckets)).cast("int")
+
+def key_bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
 def purchase_month_part() -> Column:
-    """The fact's partition month: all rows of an order share their order's month."""
-    month = F.date_format(F.to_date(F.col("order_purchase_timestamp")), "yyyy-MM")
-    return F.coalesce(month, F.lit("none"))
+    """The partition month of an order's rows."""
+    return F.coalesce(month_label(F.col("order_purchase_timestamp")), F.lit(NO_MONTH))
+
+
+def matching(rows: DataFrame, keys: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """The rows whose ``key`` is among ``keys`` (``left_anti``: is not); NULL equals NULL."""
+    wanted = keys.select(F.col(key).alias("_wanted")).distinct()
+    return rows.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), how)
 
 
 @dataclass(frozen=True)
@@ -108,21 +122,6 @@ WEEKLY = View("weekly_category", ("week_start", "category"), _weekly_contributio
 CHECKS = View("checks", ("k",), _check_contributions)
 
 
-# Stored raw tables keyed for pruning: rows are partitioned by a hash bucket of the key.
-TABLE_KEYS = {
-    "shop_orders": "order_id",
-    "order_items": "order_id",
-    "order_payments": "order_id",
-    "order_reviews": "order_id",
-    "customers": "customer_id",
-    "products": "product_id",
-}
-
-
-def key_bucket(col: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
-
-
 def _schema_text(name: str) -> str:
     return ", ".join(f"{c} {t}" for c, t in RAW_SCHEMAS[name])
 
@@ -135,7 +134,7 @@ class FactStore:
         spark: SparkSession,
         root: str,
         views: tuple[View, ...] = (),
-        buckets: int = 64,
+        buckets: int = 16,
         usd_rate: float = USD_RATE,
     ) -> None:
         self.spark = spark
@@ -159,10 +158,13 @@ class FactStore:
                 return None
             raise
 
-    def committed_batches(self) -> dict[str, int]:
-        """Merged batch ids and their sequence numbers (one small row per batch)."""
+    def _committed(self, batch_id: str | None = None) -> tuple[int, bool]:
+        """Number of the last merged batch, and whether ``batch_id`` was merged."""
         log = self._read(self._path("commits"), "seq bigint, batch_id string")
-        return {} if log is None else {r.batch_id: r.seq for r in log.collect()}
+        if log is None:
+            return 0, False
+        found = log.agg(F.max("seq"), F.bool_or(F.col("batch_id") == F.lit(batch_id))).first()
+        return found[0] or 0, bool(found[1])
 
     def raw(self, name: str) -> DataFrame | None:
         """All distinct raw rows of ``name`` stored so far."""
@@ -179,30 +181,27 @@ class FactStore:
 
     def view(self, view: View) -> DataFrame | None:
         """The latest committed version of ``view``."""
-        seq = max(self.committed_batches().values(), default=0)
-        return self._read(self._path("views", view.name, f"seq={seq}")) if seq else None
+        seq, _ = self._committed()
+        return self._read(self._view_path(view, seq)) if seq else None
 
-    def _touched(self, keys: DataFrame, key: str) -> list[int]:
-        rows = keys.select(key_bucket(F.col(key), self.buckets).alias("b")).distinct().collect()
-        return [r.b for r in rows]
+    def _view_path(self, view: View, seq: int) -> str:
+        return self._path("views", view.name, "even" if seq % 2 == 0 else "odd")
 
-    def _stored_for(
-        self, name: str, keys: DataFrame | None, touched: list[int] | None = None
+    def _stored_rows(
+        self, name: str, keys: DataFrame | None = None, months: list[str] | None = None
     ) -> DataFrame | None:
-        """Stored raw rows of ``name``, limited to the key values in ``keys`` if given.
+        """Stored raw rows of ``name`` in ``months``, limited to the key values in ``keys``.
 
-        The bucket filter prunes whole partitions before the semi join; ``touched``
-        passes the buckets when the caller already knows them.
+        Months and buckets prune whole partitions before the rows are matched.
         """
         stored = self._read(self._path("raw", name))
         if stored is None:
             return None
-        if keys is not None and name in TABLE_KEYS:
-            key = TABLE_KEYS[name]
-            buckets = touched if touched is not None else self._touched(keys, key)
-            stored = stored.where(F.col(BUCKET).isin(buckets)).join(
-                keys.select(key).distinct(), key, "left_semi"
-            )
+        if name in ORDER_TABLES and months is not None:
+            stored = stored.where(F.col(MONTH).isin([*months, NO_MONTH]))
+        if name in BUCKETED_KEYS and keys is not None:
+            touched = keys.select(key_bucket(BUCKETED_KEYS[name], self.buckets).alias("b")).distinct().collect()
+            stored = stored.where(F.col(BUCKET).isin([row.b for row in touched]))
         return stored.select([c for c, _ in RAW_SCHEMAS[name]])
 
     def _rows(
@@ -210,189 +209,165 @@ class FactStore:
         batch: Mapping[str, DataFrame],
         name: str,
         keys: DataFrame | None = None,
-        touched: list[int] | None = None,
+        months: list[str] | None = None,
     ) -> DataFrame:
         """Stored and batch rows of ``name`` (limited to ``keys`` if given)."""
-        cols = [c for c, _ in RAW_SCHEMAS[name]]
-        parts = []
-        stored = self._stored_for(name, keys, touched)
-        if stored is not None:
-            parts.append(stored)
-        if name in batch:
-            rows = batch[name].select(*cols)
-            if keys is not None and name in TABLE_KEYS:
-                key = TABLE_KEYS[name]
-                rows = rows.join(keys.select(key).distinct(), key, "left_semi")
-            parts.append(rows)
+        stored = self._stored_rows(name, keys, months)
+        parts = [rows for rows in (stored, batch.get(name)) if rows is not None]
         if not parts:
             return self.spark.createDataFrame([], _schema_text(name))
-        return reduce(DataFrame.unionByName, parts)
+        rows = reduce(DataFrame.unionByName, parts)
+        return rows if keys is None else matching(rows, keys, BUCKETED_KEYS.get(name, "order_id"))
 
     # ---- merging ----
 
     def merge(self, batch_id: str, batch: Mapping[str, DataFrame]) -> bool:
         """Merge one batch of raw rows (any subset of the fact's input tables).
 
-        Returns False when the batch was merged before.
+        Returns False when the batch was merged before. A batch whose merge stopped
+        half-way must be merged again before any other; another one raises an error.
         """
-        done = self.committed_batches()
-        if batch_id in done:
+        last, merged = self._committed(batch_id)
+        if merged:
             return False
-        seq = max(done.values(), default=0) + 1
-        pending = self._path("pending", f"batch={batch_id}")
-        batch = self._batch_input(batch)
+        # Cached rows are recomputed from the batch's source if an executor is lost.
+        batch = {name: apply_schema(df, name).dropDuplicates().persist() for name, df in batch.items()}
         try:
-            old, new, affected = self._pending_rows(pending, batch)
-            run_concurrently(
-                [lambda n=name, d=df: self._append_new_rows(n, d) for name, df in batch.items()]
-            )
-            self._rewrite_buckets(pending, old, new, affected)
-            run_concurrently([lambda v=view: self._update_view(v, seq, old, new) for view in self.views])
+            if not self._is_prepared(batch_id):
+                self._prepare(batch_id, batch)
+            self._append_raw_rows(batch)
+            self._replace_fact_partitions()
+            run_concurrently([lambda v=view: self._update_view(v, last + 1) for view in self.views])
+            self._commit(last + 1, batch_id)
         finally:
             for df in batch.values():
                 df.unpersist()
-        self.spark.createDataFrame([(seq, batch_id)], "seq bigint, batch_id string").write.mode(
-            "append"
-        ).parquet(self._path("commits"))
         return True
 
-    def _batch_input(self, batch: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """The batch's distinct rows per table, kept in memory while it is merged.
+    def _commit(self, seq: int, batch_id: str) -> None:
+        row = self.spark.createDataFrame([(seq, batch_id)], "seq bigint, batch_id string")
+        row.coalesce(1).write.mode("append").parquet(self._path("commits"))
 
-        Cached rows are recomputed from the batch's source if an executor is lost;
-        everything a repeated merge must see unchanged is stored under ``pending``.
-        """
-        return {
-            name: apply_schema(df, name).dropDuplicates().persist()
-            for name, df in batch.items()
-        }
+    def _pending(self, part: str) -> DataFrame:
+        return self.spark.read.parquet(self._path("pending", part))
 
-    def _affected_orders(self, batch: Mapping[str, DataFrame]) -> DataFrame:
-        """Orders whose fact rows can change with this batch."""
-        ids = [batch[t].select("order_id") for t in ORDER_TABLES if t in batch]
-        if "customers" in batch:
-            people = batch["customers"].select("customer_id").distinct()
-            orders = self._rows(batch, "shop_orders").select("order_id", "customer_id")
-            ids.append(orders.join(people, "customer_id", "left_semi").select("order_id"))
-        products = []
-        if "products" in batch:
-            products.append(batch["products"].select("product_id"))
-        if "category_names" in batch:
-            names = batch["category_names"].select("product_category_name").distinct()
-            known = self._rows(batch, "products")
-            products.append(
-                known.join(names, "product_category_name", "left_semi").select("product_id")
-            )
-        if products:
-            touched = reduce(DataFrame.unionByName, products).distinct()
-            items = self._rows(batch, "order_items").select("order_id", "product_id")
-            ids.append(items.join(touched, "product_id", "left_semi").select("order_id"))
-        if not ids:
-            return self.spark.createDataFrame([], "order_id string")
-        return reduce(DataFrame.unionByName, ids).where(F.col("order_id").isNotNull()).distinct()
+    def _is_prepared(self, batch_id: str) -> bool:
+        """Whether ``pending`` holds everything that this batch changes."""
+        prepared = self._read(self._path("pending", "batch"), "batch_id string")
+        row = None if prepared is None else prepared.first()
+        if row is None or row.batch_id == batch_id:
+            return row is not None
+        if not self._committed(row.batch_id)[1]:
+            raise RuntimeError(f"batch {row.batch_id!r} stopped half-way; merge it again before {batch_id!r}")
+        return False
 
-    def _pending_rows(
-        self, pending: str, batch: Mapping[str, DataFrame]
-    ) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Affected orders and their fact rows before and after this batch, stored once.
+    def _prepare(self, batch_id: str, batch: Mapping[str, DataFrame]) -> None:
+        """Store under ``pending`` what the merge changes, and last the batch's id.
 
-        When a stopped merge is repeated, the stored rows are reused, so the
-        "before" rows are always those of the fact before this batch.
+        ``orders`` are the affected orders and their months, ``old`` and ``new`` their
+        fact rows before and after, ``kept`` the other rows of the same partitions.
         """
-        paths = {part: f"{pending}/{part}" for part in ("orders", "old", "new", "done")}
-        if self._read(paths["done"]) is not None:
-            return tuple(self.spark.read.parquet(paths[p]) for p in ("old", "new", "orders"))
-
-        affected = self._affected_orders(batch).withColumn(BUCKET, order_bucket(self.buckets))
-        affected.write.mode("overwrite").parquet(paths["orders"])
-        affected = self.spark.read.parquet(paths["orders"])
-        ids = affected.select("order_id")
-        touched = [r[BUCKET] for r in affected.select(BUCKET).distinct().collect()]
-
-        staged = {name: self._rows(batch, name, ids, touched) for name in ORDER_TABLES}
-        people = staged["shop_orders"].select("customer_id").distinct()
-        staged["customers"] = self._rows(batch, "customers", people)
-        wanted = staged["order_items"].select("product_id").distinct()
-        staged["products"] = self._rows(batch, "products", wanted)
-        staged["category_names"] = self._rows(batch, "category_names")
-        after = build_fact(stage_tables(staged), self.usd_rate).withColumns(
-            {BUCKET: order_bucket(self.buckets), MONTH: purchase_month_part()}
-        )
-        after.write.mode("overwrite").parquet(paths["new"])
-        new = self.spark.read.parquet(paths["new"])
-
-        stored = self._read(self._path("fact"))
-        if stored is None:
-            before = new.limit(0)
-        else:
-            before = self._cells(stored, new, touched).join(
-                affected, ["order_id", BUCKET], "left_semi"
-            )
-        before.select(*FACT_COLUMNS, BUCKET, MONTH).write.mode("overwrite").parquet(paths["old"])
-        self.spark.createDataFrame([(1,)], "ok int").write.mode("overwrite").parquet(paths["done"])
-        return self.spark.read.parquet(paths["old"]), new, affected
-
-    def _append_new_rows(self, name: str, rows: DataFrame) -> None:
-        """Append the batch's rows not already stored (exact copies change nothing)."""
-        cols = [c for c, _ in RAW_SCHEMAS[name]]
-        rows = rows.select(*cols)
-        stored = self._stored_for(name, rows if name in TABLE_KEYS else None)
-        if stored is not None:
-            rows = rows.subtract(stored)
-        writer_rows = rows
-        if name in TABLE_KEYS:
-            writer_rows = rows.withColumn(BUCKET, key_bucket(F.col(TABLE_KEYS[name]), self.buckets))
-            writer_rows.repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(
-                self._path("raw", name)
-            )
-        else:
-            writer_rows.write.mode("append").parquet(self._path("raw", name))
 
-    @staticmethod
-    def _cells(stored: DataFrame, new: DataFrame, touched: list[int]) -> DataFrame:
-        """Stored fact rows in the (month, bucket) partitions this batch can touch.
+        def keep(rows: DataFrame, part: str) -> DataFrame:
+            rows.write.mode("overwrite").parquet(self._path("pending", part))
+            return self._pending(part)
 
-        An order keeps its purchase month, so the months of the recomputed rows
-        and the buckets of the affected orders bound every partition it lives in.
-        """
-        months = [r[MONTH] for r in new.select(MONTH).distinct().collect()]
-        return stored.where(F.col(MONTH).isin(months) & F.col(BUCKET).isin(touched))
+        fact = self._read(self._path("fact"))
+        orders = keep(self._affected_orders(batch, fact), "orders")
+        months = [row[0] for row in orders.select(F.explode("months")).distinct().collect()]
 
-    def _rewrite_buckets(
-        self, pending: str, old: DataFrame, new: DataFrame, affected: DataFrame
-    ) -> None:
-        """Replace the touched (month, bucket) partitions: unaffected rows plus recomputed ones.
+        staged = {name: self._rows(batch, name, orders, months) for name in ORDER_TABLES}
+        staged["customers"] = self._rows(batch, "customers", staged["shop_orders"])
+        staged["products"] = self._rows(batch, "products", staged["order_items"])
+        staged["category_names"] = self._rows(batch, "category_names")
+        new = keep(
+            build_fact(stage_tables(staged), self.usd_rate).withColumns(
+                {BUCKET: key_bucket("order_id", self.buckets), MONTH: purchase_month_part()}
+            ),
+            "new",
+        )
+        if fact is None:
+            touched = new.limit(0)
+        else:
+            # An order keeps its purchase month, so the new rows name every partition to replace.
+            cells = new.select(MONTH, BUCKET).distinct()
+            touched = fact.where(F.col(MONTH).isin(months)).join(F.broadcast(cells), [MONTH, BUCKET], "left_semi")
+        touched = touched.select(new.columns)
+        keep(matching(touched, orders, "order_id"), "old")
+        keep(matching(touched, orders, "order_id", "left_anti"), "kept")
+        keep(self.spark.createDataFrame([(batch_id,)], "batch_id string"), "batch")
+
+    def _affected_orders(self, batch: Mapping[str, DataFrame], fact: DataFrame | None) -> DataFrame:
+        """``(order_id, months)``: orders whose fact rows can change, and the months they lie in."""
+        ids = [batch[t].select("order_id") for t in ORDER_TABLES if t in batch]
+        months = []
+        if "shop_orders" in batch:
+            months.append(stage_tables({"shop_orders": batch["shop_orders"]})["shop_orders"].select(
+                "order_id", purchase_month_part().alias(MONTH)
+            ))
+        if fact is not None:
+            months.append(fact.select("order_id", MONTH))
+            if "customers" in batch:
+                ids.append(matching(fact, batch["customers"], "customer_id").select("order_id"))
+            if "products" in batch:
+                ids.append(matching(fact, batch["products"], "product_id").select("order_id"))
+            if "category_names" in batch:
+                staged = stage_tables({"products": self._rows(batch, "products"), "category_names": batch["category_names"]})
+                renamed = matching(staged["products"], staged["category_names"], "product_category_name")
+                ids.append(matching(fact, renamed, "product_id").select("order_id"))
+        if not ids:
+            return self.spark.createDataFrame([], "order_id string, months array<string>")
+        affected = reduce(DataFrame.unionByName, ids).distinct()
+        if not months:
+            return affected.withColumn("months", F.array().cast("array<string>"))
+        known = matching(reduce(DataFrame.unionByName, months), affected, "order_id")
+        waiting = affected.withColumn(MONTH, F.lit(None).cast("string"))
+        return known.unionByName(waiting).groupBy("order_id").agg(F.sort_array(F.collect_set(MONTH)).alias("months"))
+
+    def _append_raw_rows(self, batch: Mapping[str, DataFrame]) -> None:
+        """Append the batch's rows that are not stored yet (exact copies change nothing)."""
+        orders = self._pending("orders")
+        months = [row[0] for row in orders.select(F.explode("months")).distinct().collect()]
+        place = orders.select(
+            F.col("order_id").alias("_order"), F.coalesce(F.get("months", F.lit(0)), F.lit(NO_MONTH)).alias(MONTH)
+        )
 
-        Fresh orders land in the current months, so a batch of new orders rewrites
-        only recent partitions; late rows touch a few partitions of older months.
+        def append(name: str, rows: DataFrame) -> None:
+            stored = self._stored_rows(name, rows, months)
+            if stored is not None:
+                rows = rows.subtract(stored)
+            parts = []
+            if name in ORDER_TABLES:
+                rows = rows.join(place, F.col("order_id").eqNullSafe(F.col("_order"))).drop("_order")
+                parts = [MONTH]
+            elif name in BUCKETED_KEYS:
+                rows = rows.withColumn(BUCKET, key_bucket(BUCKETED_KEYS[name], self.buckets))
+                parts = [BUCKET]
+            rows.hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(self._path("raw", name))
+
+        run_concurrently([lambda n=name, r=rows: append(n, r) for name, rows in batch.items()])
+
+    def _replace_fact_partitions(self) -> None:
+        """Replace the touched (month, bucket) partitions by their kept and their new rows.
+
+        Fresh orders land in the current months, so a batch of new orders rewrites only
+        recent partitions; late rows touch a few partitions of older months.
         """
-        touched = sorted(r[BUCKET] for r in affected.select(BUCKET).distinct().collect())
-        if not touched:
-            return
-        parts = [new.select(*FACT_COLUMNS, BUCKET, MONTH)]
-        stored = self._read(self._path("fact"))
-        if stored is not None:
-            keep = self._cells(stored, new, touched).join(
-                affected.select("order_id", BUCKET), ["order_id", BUCKET], "left_anti"
-            )
-            parts.append(keep.select(*FACT_COLUMNS, BUCKET, MONTH))
-        staging = f"{pending}/buckets"
-        reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(staging)
-        content = self.spark.read.parquet(staging).select(*FACT_COLUMNS, BUCKET, MONTH)
-        content.repartition(MONTH, BUCKET).write.mode("overwrite").option(
+        new = self._pending("new")
+        rows = new.unionByName(self._pending("kept"))
+        rows.hint("rebalance", MONTH, BUCKET).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(MONTH, BUCKET).parquet(self._path("fact"))
 
-    def _update_view(self, view: View, seq: int, old: DataFrame, new: DataFrame) -> None:
+    def _update_view(self, view: View, seq: int) -> None:
         """New view version = previous version + contributions(new) - contributions(old)."""
         keys = list(view.keys)
-        plus = view.contributions(new.select(*FACT_COLUMNS))
-        minus = view.contributions(old.select(*FACT_COLUMNS))
+        plus, minus = (view.contributions(self._pending(part).select(*FACT_COLUMNS)) for part in ("new", "old"))
         values = [c for c in plus.columns if c not in keys]
         minus = minus.select(*keys, *[(-F.col(c)).alias(c) for c in values])
         parts = [plus, minus]
         if seq > 1:
-            previous = self._read(self._path("views", view.name, f"seq={seq - 1}"))
+            previous = self._read(self._view_path(view, seq - 1))
             if previous is not None:
                 parts.append(previous.select(*keys, *values))
         merged = (
@@ -402,7 +377,7 @@ class FactStore:
         )
         if keys != ["k"]:
             merged = merged.where(F.col("rows") > 0)
-        merged.write.mode("overwrite").parquet(self._path("views", view.name, f"seq={seq}"))
+        merged.write.mode("overwrite").parquet(self._view_path(view, seq))
 
 
 # ---- reports from views ----
@@ -465,7 +440,7 @@ def merge_batches(
     root: str,
     batches: list[tuple[str, Mapping[str, DataFrame]]],
     views: tuple[View, ...] = (),
-    buckets: int = 64,
+    buckets: int = 16,
 ) -> FactStore:
     """Merge the batches in order into the store at ``root`` (already merged ones are skipped)."""
     store = FactStore(spark, root, views=views, buckets=buckets)

@@ -5,9 +5,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlens.operators.model import build_fact, etl_quality_checks
+from marketlens.functions.money import USD_RATE
+from marketlens.operators.model import build_fact, dim_products, etl_quality_checks
 from marketlens.plans.reports import (
     business_insights_reports,
     customer_insights_reports,
@@ -17,15 +20,42 @@ from marketlens.sources.raw import read_staged_tables, write_staging, write_tabl
 from marketlens.sources.reports import export_report
 
 
-def store_fact(fact: DataFrame, fact_path: str) -> int:
-    """Replace the stored fact table; return its row count (gathered while writing)."""
-    return write_table(fact, fact_path)
+VERSION = "version bigint"
 
 
-def rebuild_fact(spark: SparkSession, staging_dir: str, fact_path: str) -> int:
-    """Build the fact from the staged tables and store it."""
-    staged = read_staged_tables(spark, staging_dir)
-    return store_fact(build_fact(staged), fact_path)
+def current_version(spark: SparkSession, root: str) -> int:
+    """Number of the last complete rebuild under ``root``; 0 before the first."""
+    try:
+        return spark.read.schema(VERSION).parquet(f"{root}/versions").agg(F.max("version")).first()[0] or 0
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return 0
+        raise
+
+
+def version_folder(root: str, version: int) -> str:
+    """Two folders take turns, so the last complete rebuild stays while the next is written."""
+    return f"{root}/{'even' if version % 2 == 0 else 'odd'}"
+
+
+def rebuild_fact(
+    staged: Mapping[str, DataFrame], root: str, usd_rate: float = USD_RATE
+) -> tuple[str, int]:
+    """Store the product dimension, the fact and its audit counts; return their folder and the fact's rows.
+
+    The new version counts only once all three are written: a failed rebuild leaves the
+    one before in place.
+    """
+    spark = staged["shop_orders"].sparkSession
+    version = current_version(spark, root) + 1
+    folder = version_folder(root, version)
+    write_table(dim_products(staged["products"], staged["category_names"]), f"{folder}/dim_products")
+    dim = spark.read.parquet(f"{folder}/dim_products")
+    rows = write_table(build_fact(staged, usd_rate, dim), f"{folder}/fact_orders")
+    checks = etl_quality_checks(staged["shop_orders"], spark.read.parquet(f"{folder}/fact_orders"))
+    write_table(checks, f"{folder}/etl_quality_checks")
+    spark.createDataFrame([(version,)], VERSION).coalesce(1).write.mode("append").parquet(f"{root}/versions")
+    return folder, rows
 
 
 def full_refresh_run(
@@ -34,23 +64,23 @@ def full_refresh_run(
     work_dir: str,
     fmt: str = "parquet",
     manifest: Mapping[str, str] | None = None,
+    usd_rate: float = USD_RATE,
 ) -> DataFrame:
     """Run every step in order; return ``(step, output, rows)`` for what each step saved.
 
     Raw tables are Parquet files, or CSV exports with ``fmt="csv"`` (file names
-    from ``manifest``).
+    from ``manifest``). ``usd_rate`` is the price of one BRL in USD.
     """
     staging_dir = f"{work_dir}/staging"
-    fact_path = f"{work_dir}/fact_orders"
     steps: list[tuple[str, str, int]] = []
 
     staged = write_staging(spark, raw_dir, staging_dir, fmt=fmt, manifest=manifest)
     steps += [("stage", f"stg_{r.table_name}", r.rows_staged) for r in staged.collect()]
-    steps.append(("fact", "fact_orders", rebuild_fact(spark, staging_dir, fact_path)))
-
-    fact = spark.read.parquet(fact_path)
-    orders = spark.read.parquet(f"{staging_dir}/shop_orders.parquet")
-    checks = export_report(etl_quality_checks(orders, fact), f"{work_dir}/etl_quality_checks")
+    staged_tables = read_staged_tables(spark, staging_dir)
+    folder, rows = rebuild_fact(staged_tables, f"{work_dir}/fact", usd_rate)
+    fact_path = f"{folder}/fact_orders"
+    steps.append(("fact", "fact_orders", rows))
+    checks = export_report(spark.read.parquet(f"{folder}/etl_quality_checks"), f"{work_dir}/etl_quality_checks")
     steps.append(("checks", "etl_quality_checks", checks))
 
     families = [

@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.plans.incremental import BUCKET, FactStore, View, order_bucket
+from marketlens.plans.incremental import MONTH, FactStore, View, purchase_month_part
 from marketlens.sources.raw import RAW_SCHEMAS, TIMESTAMP_COLUMNS, parse_timestamps
 
-TABLE, PAYLOAD = "table_name", "payload"
+TABLE = "table_name"
+ROW_KEY = "row_key"
 
 
 def raw_struct(name: str) -> StructType:
@@ -48,18 +49,13 @@ def read_raw_stream(
 
 
 def envelope(rows: DataFrame, name: str) -> DataFrame:
-    """Rows of one table as ``(table_name, payload)`` so several tables share one stream."""
-    cols = [F.col(c) for c, _ in RAW_SCHEMAS[name]]
-    return rows.select(F.lit(name).alias(TABLE), F.to_json(F.struct(*cols)).alias(PAYLOAD))
+    """Rows of one table as ``(table_name, <name>)``, a struct, so several tables share one stream."""
+    return rows.select(F.lit(name).alias(TABLE), F.struct(*[c for c, _ in RAW_SCHEMAS[name]]).alias(name))
 
 
 def open_envelope(batch: DataFrame, name: str) -> DataFrame:
     """The rows of table ``name`` in a micro-batch of envelopes."""
-    return (
-        batch.where(F.col(TABLE) == name)
-        .select(F.from_json(PAYLOAD, raw_struct(name)).alias("r"))
-        .select("r.*")
-    )
+    return batch.where(F.col(TABLE) == name).select(f"{name}.*")
 
 
 def _run(
@@ -108,10 +104,14 @@ def fact_stream(
     ]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tables = {name: open_envelope(batch, name) for name in sources}
-        store.merge(f"stream-{batch_id}", tables)
-
-    _run(reduce(DataFrame.unionByName, streams), handle, checkpoint, trigger, wait)
+        batch.persist()
+        try:
+            store.merge(f"stream-{batch_id}", {name: open_envelope(batch, name) for name in sources})
+        finally:
+            batch.unpersist()
+
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+    _run(together, handle, checkpoint, trigger, wait)
     return store
 
 
@@ -133,43 +133,33 @@ def stage_orders_stream(
     source: str,
     staging: str,
     checkpoint: str,
-    buckets: int = 64,
     files_per_trigger: int = 1,
     trigger: Mapping[str, object] | None = None,
     wait: bool = True,
 ) -> DataFrame:
     """Append each distinct raw order row once, timestamps parsed, to ``staging``.
 
-    Micro-batch ``b`` keeps its rows not seen in micro-batches before ``b`` and
-    writes them, raw and parsed, as partition ``batch_id = b`` (bucketed by order
-    id so earlier rows are looked up only in the touched buckets). Writing a
-    partition replaces it, so a micro-batch repeated after a restart writes the
-    same rows again instead of adding them twice. Returns the staging table.
+    Micro-batch ``b`` keeps its rows not seen in micro-batches before ``b`` and writes
+    them under their purchase month and ``batch_id = b``. Copies share their month, so
+    earlier rows are looked up only there, by a digest of the raw row. Writing a
+    partition replaces it: a micro-batch repeated after a restart writes the same rows
+    again instead of adding them twice. Returns the staging table.
     """
-    raw_store = f"{staging}/raw"
-    parsed_store = f"{staging}/parsed"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*STAGED_ORDER_COLUMNS).dropDuplicates()
-        rows = rows.withColumn(BUCKET, order_bucket(buckets))
-        earlier = _read_or_none(spark, raw_store)
+        digest = F.sha2(F.to_json(F.struct(*STAGED_ORDER_COLUMNS)), 256)
+        rows = parse_timestamps(
+            batch.select(*STAGED_ORDER_COLUMNS, digest.alias(ROW_KEY)).dropDuplicates([ROW_KEY]),
+            TIMESTAMP_COLUMNS["shop_orders"],
+        ).withColumn(MONTH, purchase_month_part())
+        earlier = _read_or_none(spark, staging)
         if earlier is not None:
-            touched = [r[BUCKET] for r in rows.select(BUCKET).distinct().collect()]
-            seen = earlier.where(
-                F.col(BUCKET).isin(touched) & (F.col("batch_id") < batch_id)
-            ).select(*STAGED_ORDER_COLUMNS, BUCKET)
-            rows = rows.subtract(seen)
-        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        pending = f"{staging}/pending/batch={batch_id}"
-        rows.write.mode("overwrite").parquet(pending)
-        fresh = spark.read.parquet(pending)
-        for target, data in (
-            (raw_store, fresh),
-            (parsed_store, parse_timestamps(fresh, TIMESTAMP_COLUMNS["shop_orders"])),
-        ):
-            data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                BUCKET, "batch_id"
-            ).parquet(target)
+            months = [r[MONTH] for r in rows.select(MONTH).distinct().collect()]
+            seen = earlier.where(F.col(MONTH).isin(months) & (F.col("batch_id") < batch_id))
+            rows = rows.join(seen.select(ROW_KEY), ROW_KEY, "left_anti")
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy(MONTH, "batch_id").parquet(staging)
 
     _run(
         read_raw_stream(spark, source, "shop_orders", files_per_trigger),
@@ -178,7 +168,7 @@ def stage_orders_stream(
         trigger,
         wait,
     )
-    staged = _read_or_none(spark, parsed_store)
+    staged = _read_or_none(spark, staging)
     if staged is None:
         schema = ", ".join(
             f"{c} {'timestamp_ntz' if c in TIMESTAMP_COLUMNS['shop_orders'] else 'string'}"

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from marketlens.llm.storage import stored
 from marketlens.llm.text_arrays import text_slices, word_hashes
 
 GROUPS = 32  # words are guessed by group first, then within the group
@@ -49,9 +50,8 @@ class WindowNetwork:
         neighbours = self.weights[:near].reshape(len(OFFSETS), WORDS + 1, WIDTH)
         return neighbours, self.weights[near : near + GROUPS], self.weights[near + GROUPS :].reshape(GROUPS, GROUPS, WIDTH)
 
-    def windows(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Numbers of all words, those of each word's neighbours, and each text's first word."""
-        hashes, bounds = word_hashes(offsets, data)
+    def windows(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of all words and those of each word's neighbours; ``bounds`` has each text's first word."""
         words = (FREQUENT_WORDS + hashes % np.uint64(WORDS - FREQUENT_WORDS)).astype(np.int64)
         if len(self.frequent):
             at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
@@ -63,7 +63,7 @@ class WindowNetwork:
             other = np.clip(places + step, 0, max(0, len(words) - 1))
             inside = (other == places + step) & (text[other] == text)
             row[inside] = words[other[inside]]
-        return words, near, bounds
+        return words, near
 
     def hidden(self, near: np.ndarray) -> np.ndarray:
         return np.tanh(sum(table[row] for table, row in zip(self.parts()[0], near)))
@@ -113,6 +113,20 @@ class WindowNetwork:
             self.weights += LEARNING_RATE * gradient / np.sqrt(squares + 1e-10)
 
 
+@dataclass
+class WordModel:
+    """The network, and how often every word of the corpus occurs.
+
+    The network gives the probability of a word's number. Words that share a number
+    divide it by their ``counts`` (``word``, the hash, and ``times``). ``shared`` holds, for
+    each shared number, the count of all its words and one more for words never seen.
+    """
+
+    network: WindowNetwork
+    counts: DataFrame
+    shared: np.ndarray
+
+
 def _log_softmax(values: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log-probability of each row's chosen column, and its slope by the values."""
     values -= values.max(axis=1, keepdims=True)
@@ -125,14 +139,17 @@ def _log_softmax(values: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np
     return found, shares
 
 
-def train_window_network(docs: DataFrame, rounds: int = ROUNDS) -> WindowNetwork:
-    """Train on the texts of all ``docs``.
+def train_window_network(docs: DataFrame, rounds: int = ROUNDS) -> WordModel:
+    """Count the words of all ``docs`` and train on their texts.
 
     Every document takes part in one round. In a round each task trains a copy of the
     network on its documents, and Spark averages the copies, weighted by their words.
     """
     texts = docs.select("text").where("text IS NOT NULL")
-    network = WindowNetwork.untrained(_frequent_words(texts))
+    counts = stored(_word_counts(texts), "word-counts")
+    most = counts.orderBy(F.desc("times"), "word").limit(FREQUENT_WORDS).toArrow()
+    frequent = most["word"].to_numpy().view(np.uint64)
+    network = WindowNetwork.untrained(frequent)
     columns = [f"w{k}" for k in range(WIDTH)]
     for turn in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(network)
@@ -142,7 +159,7 @@ def train_window_network(docs: DataFrame, rounds: int = ROUNDS) -> WindowNetwork
             squares, seen = np.zeros_like(own.weights), 0
             for batch in batches:
                 for _, offsets, data in text_slices(batch.column(0)):
-                    words, near, _ = own.windows(offsets, data)
+                    words, near = own.windows(*word_hashes(offsets, data))
                     own.learn(words, near, squares)
                     seen += len(words)
             if seen:
@@ -161,11 +178,21 @@ def train_window_network(docs: DataFrame, rounds: int = ROUNDS) -> WindowNetwork
         )
         if len(averaged):
             network.weights = np.stack([averaged[c].to_numpy() for c in columns], axis=1).astype(np.float32)
-    return network
+    return WordModel(network, counts, _shared_counts(counts, frequent, most["times"].to_numpy()))
 
 
-def _frequent_words(texts: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent words of all texts, the most frequent first."""
+def _shared_counts(counts: DataFrame, frequent: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """For each shared number, the count of its words and one more."""
+    numbers = WORDS - FREQUENT_WORDS
+    sums = counts.groupBy(F.pmod("word", F.lit(numbers)).alias("number")).agg(F.sum("times").alias("times")).toArrow()
+    shared = np.ones(numbers)
+    shared[sums["number"].to_numpy()] += sums["times"].to_numpy()
+    np.subtract.at(shared, (frequent % np.uint64(numbers)).astype(np.int64), times)
+    return shared
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """``(word, times)`` for every word of all texts, each word as its hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,38 +200,56 @@ def _frequent_words(texts: DataFrame) -> np.ndarray:
                 words, times = np.unique(word_hashes(offsets, data)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], ["word", "times"])
 
-    most = (
-        texts.mapInArrow(count, "word long, times long")
-        .groupBy("word")
-        .agg(F.sum("times").alias("times"))
-        .orderBy(F.desc("times"), "word")
-        .limit(FREQUENT_WORDS)
-        .toArrow()
-    )
-    return most["word"].to_numpy().view(np.uint64)
+    return texts.mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
 
 
-def score_documents(docs: DataFrame, network: WindowNetwork) -> DataFrame:
+def score_documents(docs: DataFrame, model: WordModel) -> DataFrame:
     """``(doc_id, n_words, log_likelihood, mean_log_likelihood)`` for each row of ``docs``.
 
     ``log_likelihood`` sums the log-probability of every word given its neighbours. It
     is 0 for a null text or one without words, and their mean is null.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(network)
+    shared = docs.sparkSession.sparkContext.broadcast((model.network, np.log(model.shared)))
 
-    @F.arrow_udf("n_words long, log_likelihood double")
+    @F.arrow_udf("n_words long, log_likelihood double, rare array<long>")
     def score(texts: pa.Array) -> pa.Array:
-        sizes, sums = [], []
+        network, log_shared = shared.value
+        sizes, sums, rare_sizes, rare_words = ([np.zeros(0, kind)] for kind in (np.int64, float, np.int64, np.int64))
         for _, offsets, data in text_slices(texts):
-            words, near, bounds = shared.value.windows(offsets, data)
-            running = np.concatenate(([0.0], np.cumsum(shared.value.log_probabilities(words, near))))
+            hashes, bounds = word_hashes(offsets, data)
+            words, near = network.windows(hashes, bounds)
+            found = network.log_probabilities(words, near)
+            rare = words >= FREQUENT_WORDS
+            found[rare] -= log_shared[words[rare] - FREQUENT_WORDS]
+            running = np.concatenate(([0.0], np.cumsum(found)))
+            rare_before = np.concatenate(([0], np.cumsum(rare)))
             sizes.append(np.diff(bounds))
             sums.append(running[bounds[1:]] - running[bounds[:-1]])
-        columns = [np.concatenate(parts) if parts else np.zeros(0, kind) for parts, kind in ((sizes, np.int64), (sums, float))]
-        return pa.StructArray.from_arrays([pa.array(c) for c in columns], ["n_words", "log_likelihood"])
-
-    return docs.select("doc_id", score("text").alias("scored")).select(
-        "doc_id",
-        "scored.*",
-        F.try_divide("scored.log_likelihood", "scored.n_words").alias("mean_log_likelihood"),
+            rare_sizes.append(np.diff(rare_before[bounds]))
+            rare_words.append(hashes[rare].view(np.int64))
+        ends = np.concatenate(([0], np.cumsum(np.concatenate(rare_sizes))))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rare_words)))
+        columns = [pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sums)), lists]
+        return pa.StructArray.from_arrays(columns, ["n_words", "log_likelihood", "rare"])
+
+    scored = stored(
+        docs.select("doc_id", F.monotonically_increasing_id().alias("row"), score("text").alias("scored")).select(
+            "doc_id", "row", "scored.*"
+        ),
+        "scored-words",
+    )
+    # A word seen once or never adds log(1) = 0, so only the others are looked up.
+    counts = model.counts.where("times > 1").select("word", F.log("times").alias("log_times"))
+    added = (
+        scored.select("row", F.explode("rare").alias("word"))
+        .join(counts, "word")
+        .groupBy("row")
+        .agg(F.sum("log_times").alias("log_times"))
+    )
+    total = F.col("log_likelihood") + F.coalesce("log_times", F.lit(0.0))
+    return (
+        scored.drop("rare")
+        .join(added, "row", "left")
+        .select("doc_id", "n_words", total.alias("log_likelihood"))
+        .withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
     )

@@ -1,6 +1,7 @@
 """Document operators against brute force on small tables, odd rows included."""
 
 import hashlib
+import math
 import os
 from itertools import combinations
 
@@ -136,6 +137,17 @@ def test_words_in_their_place_are_likelier(spark):
     assert (rows[2].n_words, rows[2].log_likelihood, rows[2].mean_log_likelihood) == (0, 0.0, None)
 
 
+def test_every_word_has_its_own_probability(spark):
+    words = [f"w{k}" for k in range(3000)]
+    texts = [" ".join(words[:count]) for count in (3000, 2000, 2000, 2000, 1000, 1000)]
+    model = train_window_network(documents(spark, texts))
+    rows = score_documents(documents(spark, words), model).collect()
+    found = {r.doc_id: math.exp(r.log_likelihood) for r in rows}
+    assert 0.8 < sum(found.values()) <= 1.0001
+    seldom, once = (sum(found[k] for k in part) for part in (range(1000, 2000), range(2000, 3000)))
+    assert seldom > 3 * once
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = documents(spark, TEXTS).where("false")
     for operator in (near_duplicate_documents, pack_documents, fingerprint_documents, deduplicate_lines, encode_documents):

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -17,7 +18,7 @@ from marketlens.llm.language_id import language_of, train_language_model
 from marketlens.llm.line_dedup import deduplicate_lines
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.pseudo_likelihood import score_documents, train_window_network
-from marketlens.llm.toxicity import toxicity, train_toxicity_model
+from marketlens.llm.toxicity import SpellingModel, restored_words, toxicity, train_toxicity_model
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = [f"word{k}" for k in range(60)]
@@ -116,6 +117,15 @@ def test_toxic_words_are_found_in_disguise(spark):
     assert max(scores[4:]) < 0.3
 
 
+def test_runs_of_any_length_are_split_into_words(spark):
+    words = "you are such a grumbolt and nobody likes your letters".split()  # an invented insult
+    spelling = SpellingModel(Counter(), {word: 10 for word in words})
+    assert spelling.restore(" ".join("".join(words))).split() == words
+    for disguised in ("a g r u m b o l t", "grum-bolt", "grruumbolt", "gru" + "m" * 40 + "bolt", "g.r.u.m.b.0.l.t", "g*r*u*m*bolt"):
+        assert "grumbolt" in restored_words(f"hello {disguised} there", spelling), disguised
+    assert restored_words("letters", spelling) == {"letters"}
+
+
 def test_languages_are_told_apart_on_unseen_text(spark):
     english = ["the cat sat on the mat with the other cat", "there is nothing that they would rather have"]
     german = ["die katze sitzt auf der matte und schläft", "es gibt nichts das sie lieber haben würden"]

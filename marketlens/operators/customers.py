@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from marketlens.functions.dates import month_start, purchase_date
 from marketlens.functions.money import cents_to_amount, ratio_round2, to_cents
 from marketlens.operators.ranking import approx_ntiles, exact_ntile
+from marketlens.operators.sales import category_col
 from marketlens.workspace import ensure_checkpoint_dir
 
 PERSON = "customer_unique_id"
@@ -60,6 +61,11 @@ def customer_cohorts(fact: DataFrame) -> DataFrame:
     )
 
 
+def _months_since_first() -> Column:
+    years = F.year("month") - F.year("cohort_month")
+    return (years * 12 + F.month("month") - F.month("cohort_month")).cast("long")
+
+
 def cohort_retention(fact: DataFrame) -> DataFrame:
     """Per (cohort month, month offset): persons active then and their share of the cohort.
 
@@ -75,15 +81,7 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
     with_cohort = active.withColumn(
         "cohort_month", F.min("month").over(Window.partitionBy(PERSON))
     )
-    indexed = with_cohort.select(
-        "cohort_month",
-        (
-            (F.year("month") - F.year("cohort_month")) * 12
-            + (F.month("month") - F.month("cohort_month"))
-        )
-        .cast("long")
-        .alias("cohort_index"),
-    )
+    indexed = with_cohort.select("cohort_month", _months_since_first().alias("cohort_index"))
     counts = indexed.groupBy("cohort_month", "cohort_index").agg(
         F.count(F.lit(1)).alias("retained_customers")
     )
@@ -105,6 +103,39 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
     )
 
 
+def cohort_lifetime_value(fact: DataFrame) -> DataFrame:
+    """Per (cohort month, month offset): what the cohort spent then, so far, and so far per customer.
+
+    Rows are those of :func:`cohort_retention`. Persons who never came back count in the
+    value per customer. Spending is summed per person and month first; the running sum
+    covers cohorts and months only.
+    """
+    spent = (
+        customer_rows(fact)
+        .groupBy(PERSON, month_start(F.col("order_purchase_timestamp")).alias("month"))
+        .agg(F.sum(to_cents(F.col("item_gmv_brl"))).alias("cents"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy(PERSON)))
+    )
+    months = spent.groupBy("cohort_month", _months_since_first().alias("cohort_index")).agg(
+        F.count(F.lit(1)).alias("buyers"), F.coalesce(F.sum("cents"), F.lit(0)).alias("cents")
+    )
+    cohort = Window.partitionBy("cohort_month")
+    so_far = cohort.orderBy("cohort_index").rowsBetween(Window.unboundedPreceding, 0)
+    size = F.max(F.when(F.col("cohort_index") == 0, F.col("buyers"))).over(cohort)
+    return (
+        months.withColumns({"cohort_size": size, "total": F.sum("cents").over(so_far)})
+        .select(
+            "cohort_month",
+            "cohort_index",
+            "cohort_size",
+            cents_to_amount(F.col("cents")).alias("gmv_brl"),
+            cents_to_amount(F.col("total")).alias("cumulative_gmv_brl"),
+            ratio_round2(F.col("total"), F.col("cohort_size") * 100).alias("value_per_customer_brl"),
+        )
+        .orderBy("cohort_month", "cohort_index")
+    )
+
+
 def retention_matrix(retention: DataFrame, max_index: int = 12) -> DataFrame:
     """Cohort × offset matrix of retention rates; columns ``0``..``max_index`` always exist."""
     offsets = list(range(max_index + 1))
@@ -252,6 +283,50 @@ def rfm_segment_sizes(rfm: DataFrame) -> DataFrame:
     ).orderBy(F.col("customers").desc(), "segment")
 
 
+def rfm_segment_migration(fact: DataFrame, days_back: int = 90) -> DataFrame:
+    """Persons per pair of RFM segments: ``days_back`` days before the latest purchase, and now.
+
+    The earlier scoring has its own latest date, persons and quintiles, as if later
+    rows did not exist. ``from_segment`` is NULL for persons who first bought later.
+    """
+    rows = customer_rows(fact)
+    until = F.date_sub(latest_purchase_date(rows), days_back)
+    earlier = rows.where(purchase_date(F.col("order_purchase_timestamp")) <= until)
+    now = rfm_metrics(rfm_base(fact)).select(PERSON, F.col("segment").alias("to_segment"))
+    before = rfm_metrics(rfm_base(earlier)).select(PERSON, F.col("segment").alias("from_segment"))
+    pairs = (
+        now.join(before, PERSON, "left")
+        .groupBy("from_segment", "to_segment")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    same_start = F.sum("customers").over(Window.partitionBy("from_segment"))
+    share = ratio_round2(F.col("customers"), same_start, 100)
+    return pairs.withColumn("pct_of_from", share).orderBy("from_segment", "to_segment")
+
+
+def favourite_categories(fact: DataFrame) -> DataFrame:
+    """Per person: the category they spent most in, over all their dated items.
+
+    Categories without item values come last, ties go to the first name in binary
+    order. Sums per (person, category) keep even the heaviest buyer to a few rows.
+    """
+    per_category = (
+        customer_rows(fact)
+        .groupBy(PERSON, category_col().alias("category"))
+        .agg(F.sum(to_cents(F.col("item_gmv_brl"))).alias("cents"))
+    )
+    rank = F.struct(F.col("cents").isNull().alias("unknown"), (-F.col("cents")).alias("k"), "category")
+    return per_category.groupBy(PERSON).agg(F.min_by("category", rank).alias("favourite_category"))
+
+
+def reactivation_list(fact: DataFrame, segment: str = "At-Risk") -> DataFrame:
+    """Every person of one RFM segment with recency, frequency, monetary value and favourite category."""
+    chosen = rfm_metrics(rfm_base(fact)).where(F.col("segment") == segment)
+    return chosen.select(PERSON, "recency", "frequency", "monetary").join(
+        favourite_categories(fact), PERSON
+    )
+
+
 def customer_kpis(churn: DataFrame, segments: DataFrame) -> DataFrame:
     """One row: churned persons, number of segments and the largest segment ('N/A' if none)."""
     churned = churn.agg(F.count(F.lit(1))).scalar()

@@ -10,6 +10,7 @@ keys fit in parallel.
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -225,6 +226,34 @@ def _backtest_group(test_weeks: int):
     return run
 
 
+def _backtest_periods_group(periods: Sequence[int], test_weeks: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("week_start")
+        key = pdf[KEY].iloc[0]
+        y = pdf["weekly_gmv_brl"].to_numpy(dtype=float)
+        train, test = y[:-test_weeks], y[-test_weeks:]
+        tables = []
+        for period in periods:
+            if len(y) <= test_weeks + MIN_TRAIN or len(train) < sarima.min_points(period):
+                tables.append(_status_row(key, BACKTEST_SCHEMA, "short"))
+            else:
+                try:
+                    predicted, _, _ = sarima.forecast(sarima.fit(train, period), test_weeks)
+                    weeks = pdf["week_start"].to_numpy()[-test_weeks:]
+                    tables.append(
+                        pd.DataFrame(
+                            {KEY: key, "week_start": weeks, "actual": test, "predicted": predicted,
+                             "model": f"SARIMA(1,1,1)(1,1,1,{period})", "status": "ok"}
+                        )
+                    )
+                except FIT_ERRORS:
+                    tables.append(_status_row(key, BACKTEST_SCHEMA, "failed"))
+            tables[-1]["period"] = period
+        return pd.concat([t.astype(object) for t in tables])
+
+    return run
+
+
 def _forecast_group(future_weeks: int, test_weeks: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("week_start")
@@ -263,6 +292,35 @@ def sarima_backtest(series: DataFrame, test_weeks: int = TEST_WEEKS) -> DataFram
     )
 
 
+def forecast_accuracy_by_period(
+    series: DataFrame,
+    periods: Sequence[int] = (SHORT_SEASON, LONG_SEASON),
+    test_weeks: int = TEST_WEEKS,
+) -> DataFrame:
+    """Holdout MAPE of each series under each seasonal period, and which period fits it best.
+
+    One row per category and period. There is no fallback model: a period that the
+    training weeks cannot support has status 'short', one whose fit does not converge
+    'failed'. ``best`` marks the category's lowest error, the shorter period on ties.
+    All periods of a series are fitted in one group, so the weeks are shuffled once.
+    """
+    if test_weeks < 1:
+        raise ValueError("test_weeks must be at least 1")
+    backtests = (
+        series.select(KEY, "week_start", "weekly_gmv_brl")
+        .groupBy(KEY)
+        .applyInPandas(_backtest_periods_group(tuple(periods), test_weeks), BACKTEST_SCHEMA)
+    )
+    scores = backtests.groupBy(KEY, "period").agg(
+        F.first("status").alias("status"),
+        F.count("actual").alias("test_weeks"),
+        (F.avg(ape(F.col("actual"), F.col("predicted"))) * 100).alias("mape_pct"),
+    )
+    place = F.row_number().over(Window.partitionBy(KEY).orderBy(F.col("mape_pct").asc_nulls_last(), "period"))
+    best = F.col("mape_pct").isNotNull() & (place == 1)
+    return scores.select("*", best.alias("best")).orderBy(KEY, "period")
+
+
 def sarima_forecast(
     series: DataFrame, future_weeks: int = TEST_WEEKS, test_weeks: int = TEST_WEEKS
 ) -> DataFrame:

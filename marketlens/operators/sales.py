@@ -99,6 +99,28 @@ def category_gmv_by_month(fact: DataFrame) -> DataFrame:
     )
 
 
+def monthly_sales_and_payments(fact: DataFrame) -> DataFrame:
+    """Per purchase month: item GMV and payments in BRL and USD, canceled orders included.
+
+    The fact repeats an order's payments on each of its items, so rows are rolled up
+    per order first. Orders without a purchase time share a row whose month is NULL.
+    """
+    per_order = fact.groupBy(
+        "order_id", month_label(F.col("order_purchase_timestamp")).alias("order_month")
+    ).agg(
+        F.sum(_gmv_cents("item_gmv_brl")).alias("item_gmv_brl"),
+        F.sum(_gmv_cents("item_gmv_usd")).alias("item_gmv_usd"),
+        F.max(_gmv_cents("payment_value_brl")).alias("payment_value_brl"),
+        F.max(_gmv_cents("payment_value_usd")).alias("payment_value_usd"),
+    )
+    amounts = per_order.columns[2:]
+    return (
+        per_order.groupBy("order_month")
+        .agg(*[cents_to_amount(F.sum(c)).alias(c) for c in amounts])
+        .orderBy("order_month")
+    )
+
+
 def conversion_funnel_by_category(fact: DataFrame, min_orders: int = 50) -> DataFrame:
     """Per category: orders, approved and canceled orders and their rates (≥ ``min_orders``).
 
@@ -162,6 +184,29 @@ def seller_performance(fact: DataFrame, min_orders: int = 20) -> DataFrame:
     )
 
 
+def seller_state_performance(fact: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per seller state: sellers, GMV, orders, mean delivery days and mean review score.
+
+    Items whose seller is missing from ``sellers`` share a row whose state is NULL. The
+    means are over items, as in :func:`seller_performance`, but no order threshold applies.
+    """
+    places = sellers.select("seller_id", "seller_state")
+    return (
+        fact.where(F.col("seller_id").isNotNull())
+        .select("seller_id", "order_id", "item_gmv_brl", "delivery_days", "avg_review_score")
+        .join(places, "seller_id", "left")
+        .groupBy("seller_state")
+        .agg(
+            F.count_distinct("seller_id").alias("sellers"),
+            cents_to_amount(F.sum(_gmv_cents())).alias("gmv_brl"),
+            F.count_distinct("order_id").alias("orders"),
+            _mean_days(_delivery_seconds()).alias("avg_delivery_days"),
+            round2(F.avg("avg_review_score")).alias("avg_review_score"),
+        )
+        .orderBy(F.col("gmv_brl").desc_nulls_last(), "seller_state")
+    )
+
+
 def delivery_time_vs_rating(fact: DataFrame, min_orders: int = 20) -> DataFrame:
     """Per seller: mean delivery days and score over fully known rows (≥ ``min_orders``).
 

@@ -18,10 +18,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.money import USD_RATE
-from marketlens.operators import customers, forecasting, model, sales, stats
+from marketlens.operators import customers, forecasting, lanes, model, sales, stats
 from marketlens.operators.approx import approx_category_order_counts as _approx_categories
 from marketlens.operators.approx import approx_seller_order_counts as _approx_sellers
-from marketlens.plans import refresh, reports
+from marketlens.plans import dashboard, refresh, reports
 from marketlens.sources import raw as raw_tables
 from marketlens.sources.reports import export_by_key, export_report, read_by_key, read_report
 from marketlens.workspace import files_state, workspace
@@ -33,34 +33,34 @@ def _staged(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFr
 
 @dataclass(frozen=True)
 class _StoredFact:
-    """Where a fact is stored, the raw files it was built from, and its exchange rate."""
+    """Where a fact is stored and the raw files it was built from."""
 
     folder: str
     inputs: tuple
-    usd_rate: float
 
 
-_BUILT: dict[tuple[str, str], _StoredFact] = {}
+_BUILT: dict[tuple[str, str, float], _StoredFact] = {}
 _BUILD_LOCK = threading.Lock()
 
 
-def _current(spark: SparkSession, data_dir: str, usd_rate: float | None = None) -> str:
+def _current(
+    spark: SparkSession, data_dir: str, usd_rate: float = USD_RATE, anew: bool = False
+) -> str:
     """Folder of the stored fact; built if this application has none of the raw files as they are now.
 
     Like the fact table of a warehouse, the fact is materialised once and every
     report reads it, so the staging and the joins are not repeated per report, and
-    reports get column pruning and filter pushdown on Parquet. A given ``usd_rate``
-    always builds anew and holds for later rebuilds too.
+    reports get column pruning and filter pushdown on Parquet. Facts at different
+    exchange rates stand side by side; ``anew`` builds even if one is there.
     """
     root = workspace(spark, data_dir, "fact")
-    key = (spark.sparkContext.applicationId, root)
+    key = (spark.sparkContext.applicationId, root, float(usd_rate))
     with _BUILD_LOCK:
         inputs = files_state(spark, [raw_tables.table_path(data_dir, n) for n in raw_tables.FACT_INPUTS])
         known = _BUILT.get(key)
-        if usd_rate is not None or known is None or known.inputs != inputs:
-            rate = usd_rate or (known.usd_rate if known else USD_RATE)
-            folder, _ = refresh.rebuild_fact(_staged(spark, data_dir), root, rate)
-            _BUILT[key] = _StoredFact(folder, inputs, rate)
+        if anew or known is None or known.inputs != inputs:
+            folder, _ = refresh.rebuild_fact(_staged(spark, data_dir), root, usd_rate)
+            _BUILT[key] = _StoredFact(folder, inputs)
         return _BUILT[key].folder
 
 
@@ -87,8 +87,23 @@ def parse_order_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fact_orders(spark: SparkSession, data_dir: str, usd_rate: float = USD_RATE) -> DataFrame:
-    """Stage, build and store the fact table with its audit counts; return it."""
-    return spark.read.parquet(f"{_current(spark, data_dir, usd_rate)}/fact_orders")
+    """Stage, build and store the fact table with its audit counts; return it.
+
+    Reports at other exchange rates, the default one included, keep their own fact.
+    """
+    return spark.read.parquet(f"{_current(spark, data_dir, usd_rate, anew=True)}/fact_orders")
+
+
+def refresh_at_exchange_rate(
+    spark: SparkSession, data_dir: str, usd_rate: float = 0.25
+) -> DataFrame:
+    """Restage and rebuild at one run's exchange rate; monthly sales and payments at that rate.
+
+    Staging, fact and audit of the run are stored apart from those at other rates.
+    """
+    work_dir = workspace(spark, data_dir, f"at_rate/{float(usd_rate)}")
+    _, folder, _ = refresh.stage_and_rebuild(spark, data_dir, work_dir, usd_rate=usd_rate)
+    return sales.monthly_sales_and_payments(spark.read.parquet(f"{folder}/fact_orders"))
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,6 +198,16 @@ def busiest_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.busiest_sellers(sales.delivery_time_vs_rating(_fact(spark, data_dir)))
 
 
+def seller_state_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    sellers = _staged(spark, data_dir, "sellers")["sellers"]
+    return sales.seller_state_performance(_fact(spark, data_dir), sellers)
+
+
+def delivery_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = ("shop_orders", "customers", "order_items", "sellers", "geolocation")
+    return lanes.delivery_lanes(_staged(spark, data_dir, *tables))
+
+
 def price_review_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     pricing = sales.pricing_distribution_by_category(_fact(spark, data_dir))
     return stats.price_review_correlation(pricing)
@@ -242,6 +267,10 @@ def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.retention_matrix(customers.cohort_retention(_fact(spark, data_dir)))
 
 
+def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.cohort_lifetime_value(_fact(spark, data_dir))
+
+
 def churned_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.churned_customers(_fact(spark, data_dir))
 
@@ -267,6 +296,14 @@ def rfm_segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.rfm_segment_sizes(rfm)
 
 
+def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.rfm_segment_migration(_fact(spark, data_dir))
+
+
+def reactivation_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.reactivation_list(_fact(spark, data_dir))
+
+
 def customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = _fact(spark, data_dir)
     segments = customers.rfm_segment_sizes(customers.rfm_metrics(customers.rfm_base(fact)))
@@ -322,6 +359,10 @@ def sarima_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.sarima_backtest(_dense_series(spark, data_dir))
 
 
+def forecast_accuracy_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.forecast_accuracy_by_period(_dense_series(spark, data_dir))
+
+
 def sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward forecast of every category's weekly series."""
     return forecasting.sarima_forecast(_dense_series(spark, data_dir))
@@ -347,10 +388,6 @@ def forecast_all_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.forecast_all_categories(_dense_series(spark, data_dir))
 
 
-FORECAST_EXPORT_SCHEMA = (
-    "week_start date, forecast double, lower_ci double, upper_ci double, "
-    "model string, period bigint, status string, category string"
-)
 SERIES_SCHEMA = "week_start date, weekly_gmv_brl double, category string"
 
 
@@ -362,7 +399,7 @@ def forecast_export_by_category(spark: SparkSession, data_dir: str) -> DataFrame
     forecast = forecasting.sarima_forecast(series).where("status = 'ok'")
     export_by_key(forecast, "category", f"{out_dir}/forecasts")
     export_report(forecasting.forecast_metrics(fact), f"{out_dir}/metrics")
-    saved = read_by_key(spark, f"{out_dir}/forecasts", "category", FORECAST_EXPORT_SCHEMA)
+    saved = read_by_key(spark, f"{out_dir}/forecasts", "category", dashboard.FORECASTS)
     return saved.select(
         "category", "week_start", "forecast", "lower_ci", "upper_ci", "model", "period", "status"
     )
@@ -378,8 +415,6 @@ def export_series_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- saved reports and report runs ----
 
-TOTALS_SCHEMA = "category string, total_gmv_brl double, total_gmv_usd double, order_count bigint"
-
 
 def saved_report_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the category totals report as CSV and load it back with its schema.
@@ -391,7 +426,19 @@ def saved_report_reload(spark: SparkSession, data_dir: str) -> DataFrame:
         sales.top_categories_total_gmv(_fact(spark, data_dir)),
         f"{out_dir}/top_categories_total_gmv",
     )
-    return read_report(spark, f"{out_dir}/top_categories_total_gmv", TOTALS_SCHEMA)
+    return read_report(
+        spark, f"{out_dir}/top_categories_total_gmv", dashboard.TOP_CATEGORIES_TOTAL_GMV
+    )
+
+
+def dashboard_data_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the three report families, then load what the dashboard shows; rows and fields of each."""
+    reports_dir = workspace(spark, data_dir, "reports")
+    fact_path = _stored_fact(spark, data_dir)
+    reports.business_insights_reports(spark, fact_path, f"{reports_dir}/business")
+    reports.customer_insights_reports(spark, fact_path, f"{reports_dir}/customer")
+    reports.demand_forecast_reports(spark, fact_path, f"{reports_dir}/forecast")
+    return dashboard.contents(dashboard.load_dashboard(spark, reports_dir))
 
 
 def business_insights_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def business_insights_reports(spark: SparkSession, fact_path: str, out_dir: str)
 
 
 def customer_insights_reports(spark: SparkSession, fact_path: str, out_dir: str) -> DataFrame:
-    """Cohort retention, churn, RFM metrics and segment sizes, plus matrix and summary.
+    """Order levels, cohorts, retention and its matrix, churn, RFM metrics and segment sizes, and a summary.
 
     Churned customers are saved as ``churn_90_plus_days``.
     """
@@ -47,17 +47,16 @@ def customer_insights_reports(spark: SparkSession, fact_path: str, out_dir: str)
     churn = customers.churned_customers(fact)
     rfm = customers.rfm_metrics(customers.rfm_base(fact))
     segments = customers.rfm_segment_sizes(rfm)
-    saved = export_reports(
-        spark,
-        {
-            "cohort_retention": retention,
-            "churn_90_plus_days": churn,
-            "rfm_metrics": rfm,
-            "rfm_segment_sizes": segments,
-        },
-        out_dir,
-    )
-    export_report(customers.retention_matrix(retention), f"{out_dir}/retention_matrix")
+    reports = {
+        "order_level": customers.order_level(fact),
+        "customer_cohorts": customers.customer_cohorts(fact),
+        "cohort_retention": retention,
+        "churn_90_plus_days": churn,
+        "rfm_metrics": rfm,
+        "rfm_segment_sizes": segments,
+        "retention_matrix": customers.retention_matrix(retention),
+    }
+    saved = export_reports(spark, reports, out_dir)
     export_report(customers.customer_kpis(churn, segments), f"{out_dir}/summary")
     return saved
 

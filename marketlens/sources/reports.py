@@ -2,7 +2,8 @@
 
 Text is written and read exactly: Spark's CSV writer trims surrounding blanks by
 default, which would merge categories such as ``'home_linen'`` and
-``'home_linen '``, so trimming is switched off in both directions.
+``'home_linen '``, so trimming is switched off in both directions. A missing text is
+saved as nothing and an empty one as two quotes, and both are told apart on reading.
 """
 
 from __future__ import annotations
@@ -25,6 +26,23 @@ CSV_OPTIONS = {
 }
 
 
+# Stands for an empty text while a saved report is read; the CSV reader alone would give NULL.
+EMPTY_TEXT = "\ue000empty\ue000"
+
+
+def _read_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
+    """Saved CSV rows with their schema; a path that was never written gives an empty table."""
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS, **options)
+    try:
+        df = reader.option("emptyValue", EMPTY_TEXT).csv(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+    texts = [f.name for f in df.schema if f.dataType == StringType()]
+    return df.withColumns({c: F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts})
+
+
 def export_report(df: DataFrame, path: str) -> int:
     """Write one report as CSV with a header, replacing an earlier one; return its rows."""
     seen = Observation("report_rows")
@@ -46,12 +64,7 @@ def export_reports(
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a saved report with its schema; a report never saved gives an empty table."""
-    try:
-        return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err.getCondition() or err):
-            return spark.createDataFrame([], schema)
-        raise
+    return _read_csv(spark, path, schema)
 
 
 def export_by_key(df: DataFrame, key: str, out_dir: str, fmt: str = "csv") -> int:
@@ -80,10 +93,12 @@ def read_by_key(
     """Read all per-key folders back; the column ``key`` comes from the folder names.
 
     ``schema`` includes the key column, so its type is taken from the schema and
-    not inferred from the folder names.
+    not inferred from the folder names. CSV folders never saved give an empty table.
     """
-    reader = spark.read.schema(schema).option("basePath", in_dir)
-    df = reader.options(**CSV_OPTIONS).csv(in_dir) if fmt == "csv" else reader.format(fmt).load(in_dir)
+    if fmt == "csv":
+        df = _read_csv(spark, in_dir, schema, basePath=in_dir)
+    else:
+        df = spark.read.schema(schema).option("basePath", in_dir).format(fmt).load(in_dir)
     if df.schema[key].dataType != StringType():
         return df
     value = F.col(key)

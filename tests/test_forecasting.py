@@ -120,3 +120,20 @@ def test_forecast_starts_after_each_key_last_week(spark):
     assert a[0] == dt.date(2015, 1, 5) + dt.timedelta(weeks=40) and len(a) == 12
     assert [r.status for r in out if r.category == "b"] == ["short"]
 
+
+
+def test_periods_are_compared_on_the_same_weeks(spark):
+    # A made-up yearly wave of three years, and a series of 40 weeks.
+    weeks = [dt.date(2016, 1, 4) + dt.timedelta(weeks=i) for i in range(170)]
+    noise = np.random.default_rng(3).normal(0, 2, 170)
+    rows = [("yearly", w, float(100 + 50 * np.sin(2 * np.pi * i / 52) + noise[i])) for i, w in enumerate(weeks)]
+    rows += [("young", w, float(50 + noise[i])) for i, w in enumerate(weeks[:50])] + [("new", weeks[0], 5.0)]
+    series = spark.createDataFrame(rows, "category string, week_start date, weekly_gmv_brl double")
+    found = {(r.category, r.period): r for r in forecasting.forecast_accuracy_by_period(series).collect()}
+    assert set(found) == {(c, p) for c in ("yearly", "young", "new") for p in (12, 52)}
+    assert found["yearly", 52].best and found["yearly", 52].mape_pct < found["yearly", 12].mape_pct
+    assert found["young", 12].best and found["young", 52].status == "short"
+    assert found["new", 12].status == "short" and not found["new", 12].best
+    plain = forecasting.sarima_backtest(series.where("category = 'young'")).toPandas()
+    error = 100 * ((plain.actual - plain.predicted) / plain.actual).abs().mean()
+    assert found["young", 12].mape_pct == pytest.approx(error)

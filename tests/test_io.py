@@ -27,6 +27,12 @@ def test_report_round_trip_keeps_text_exactly(spark, scratch_dir):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_missing_and_empty_text_stay_apart(spark, scratch_dir):
+    df = spark.createDataFrame([("", 1.0, 0.2, 1), (None, 2.0, None, 2), ('""', 3.0, 0.6, None)], SCHEMA)
+    export_report(df, f"{scratch_dir}/texts")
+    assert set(read_report(spark, f"{scratch_dir}/texts", SCHEMA).collect()) == set(df.collect())
+
+
 def test_saving_again_replaces_the_report(spark, scratch_dir):
     df = spark.createDataFrame([("a", 1.0, 0.2, 1)], SCHEMA)
     export_report(df, f"{scratch_dir}/r")

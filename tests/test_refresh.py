@@ -20,13 +20,26 @@ def test_reports_follow_the_raw_files_and_the_exchange_rate(spark, scratch_dir):
     assert after["stg_orders_row_count"] == "5"
     assert int(after["fact_orders_row_count"]) == int(before["fact_orders_row_count"]) - 1
 
-    catalog.build_fact_orders(spark, scratch_dir, usd_rate=0.5)
-    totals = catalog.top_categories_total_gmv(spark, scratch_dir).collect()
-    assert all(row.total_gmv_usd == pytest.approx(row.total_gmv_brl / 2, abs=0.02) for row in totals)
+
+def test_facts_at_several_exchange_rates_stand_side_by_side(spark, scratch_dir):
+    write_tables(example_tables(spark), scratch_dir)
+    default = catalog.top_categories_total_gmv(spark, scratch_dir)
+    before = default.collect()
+    half = catalog.build_fact_orders(spark, scratch_dir, usd_rate=0.5)
+    months = {r.order_month: r for r in catalog.refresh_at_exchange_rate(spark, scratch_dir, 0.25).collect()}
+    # Two equal items of 12.03, and one order paid with 24.06.
+    january = months["2018-01"]
+    assert (january.item_gmv_brl, january.item_gmv_usd) == (24.06, 6.02)
+    assert (january.payment_value_brl, january.payment_value_usd) == (24.06, 6.02)
+    assert months["2018-06"].payment_value_brl is None
+    # Neither run touches the default figures, nor results that were read before.
+    assert catalog.top_categories_total_gmv(spark, scratch_dir).collect() == before == default.collect()
+    assert {r.item_gmv_usd for r in half.where("order_id = 'o1'").collect()} == {6.02}
 
 
 def test_a_failed_rebuild_leaves_the_fact_before_it(spark, scratch_dir, monkeypatch):
     staged = stage_tables(example_tables(spark))
+    assert refresh.latest_build(spark, scratch_dir) is None
     folder, rows = refresh.rebuild_fact(staged, scratch_dir)
 
     def fail(*_):
@@ -36,7 +49,8 @@ def test_a_failed_rebuild_leaves_the_fact_before_it(spark, scratch_dir, monkeypa
         broken.setattr(refresh, "etl_quality_checks", fail)
         with pytest.raises(OSError):
             refresh.rebuild_fact(staged, scratch_dir)
-    assert refresh.version_folder(scratch_dir, refresh.current_version(spark, scratch_dir)) == folder
+    assert refresh.latest_build(spark, scratch_dir) == folder
+    assert refresh.latest_build(spark, scratch_dir, usd_rate=0.5) is None
     assert spark.read.parquet(f"{folder}/fact_orders").count() == rows
 
 

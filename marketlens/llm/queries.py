@@ -11,11 +11,14 @@ from marketlens.llm.language_id import language_of, train_language_model
 from marketlens.llm.line_dedup import deduplicate_lines
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.pseudo_likelihood import score_documents, train_window_network
+from marketlens.llm.ranked_search import search_documents
+from marketlens.llm.token_counts import count_tokens
 from marketlens.llm.toxicity import toxicity, train_toxicity_model
 from marketlens.llm.url_rules import judge_urls
 from marketlens.llm.vector_links import near_duplicate_vectors
 
 TOXIC_FROM = 0.3
+TOKEN_LIMIT = 512
 URL_RULES = [
     ("org", "/", "allow"),
     ("example.org", "/es/", "block"),
@@ -99,3 +102,14 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, with each repeated line kept in its earliest place only."""
     return deduplicate_lines(_table(spark, data_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it has more tokens than a model reads at once."""
+    counts = count_tokens(_table(spark, data_dir, "documents"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find where its text may have leaked from."""
+    return search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

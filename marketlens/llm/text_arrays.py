@@ -21,8 +21,8 @@ _STEP_INVERSE = pow(_STEP, -1, 1 << 64)
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)[_LOWER]
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+IS_SPACE = np.zeros(256, bool)
+IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 _powers = np.ones(1, np.uint64)
 _inverse_powers = np.ones(1, np.uint64)
@@ -79,13 +79,16 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers, _inverse_powers
 
 
-def word_hashes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    offsets: np.ndarray, data: np.ndarray, separators: np.ndarray = IS_SPACE
+) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word, and each text's first word as an index into them.
 
-    Words are runs of bytes other than ASCII white space, with A-Z lower-cased.
+    Words are runs of bytes other than ``separators`` (a flag for each byte value, ASCII
+    white space by default), with A-Z lower-cased.
     """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_IS_SPACE[data]
+    inside[1:-1] = ~separators[data]
     starts = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
     borders = offsets[1:-1]

@@ -5,7 +5,9 @@ from __future__ import annotations
 import codecs
 import json
 import os
+import re
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cache, cached_property
 
@@ -15,11 +17,13 @@ import regex
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from marketlens.llm.text_arrays import text_runs
+from marketlens.llm.workers import Recent, held
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_CHUNKS = 400_000
-CACHED_WORDS = 400_000
+REMEMBERED_CHUNKS = 150_000
+REMEMBERED_WORDS = 50_000
 REMEMBERED_PAIRS = 300_000
+DECODED_TOGETHER = 1 << 16
 
 _OTHER_SPLITS = regex.compile("[\x1c-\x1f]")
 _WHITE_SPACE = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
@@ -61,6 +65,9 @@ class MergeList:
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.tokens = {number: token for token, number in (self.ids | self.special).items()}
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        # The same pattern for text in ASCII and lower case, which the plainer module matches faster.
+        ascii_only = self.split.pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9")
+        self.split_ascii = re.compile(ascii_only, re.ASCII)
         self.lookahead = max(len(token.removesuffix(self.word_end)) for token in self.parts)
         self.endings = {token[k:] for token in self.ids for k in range(len(token.removesuffix(self.word_end)))}
         self._edges: dict[tuple[str, bool], list[tuple[str, float]]] = {}
@@ -159,8 +166,8 @@ class WordEncoder:
         return found[::-1]
 
 
-class ChunkEncoder:
-    """Turns text between white space into token ids.
+class TextEncoder:
+    """Turns whole texts into token ids; the ids of short words met lately are looked up.
 
     ``encode_word`` gives the ids of one word, written in byte symbols; by default
     the streaming encoder does.
@@ -171,81 +178,74 @@ class ChunkEncoder:
         tokens = WordEncoder(merges).tokens
         self.encode_word = encode_word or (lambda symbols: [merges.ids[token] for token in tokens(symbols)])
         self.symbols = byte_symbols()
-        self.known: dict[str, list[int]] = {}
+        self.words = Recent(self._word, REMEMBERED_WORDS)
+        self.chunks = Recent(self._chunk, REMEMBERED_CHUNKS)
 
-    def __call__(self, chunk: str) -> list[int]:
+    def packed_ids(self, text: str) -> bytes:
+        """The ids as unsigned 32-bit numbers in the machine's order."""
+        return b"".join(map(self.chunks.__getitem__, chunks(text)))
+
+    def _chunk(self, chunk: str) -> bytes:
         if not any(token in chunk for token in self.merges.special):
             return self._plain(chunk)
         found = []
         for part in self.merges.special_pattern.split(chunk):
             number = self.merges.special.get(part)
-            found += self._plain(part) if number is None else [number]
-        return found
-
-    def _plain(self, chunk: str) -> list[int]:
-        text = chunk.lower() if chunk.isascii() else unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-        found = []
-        for word in [text] if text.isascii() and text.isalpha() else self.merges.split.findall(text):
-            found += self.known.get(word) or self._word(word)
-        return found
-
-    def _word(self, word: str) -> list[int]:
+            found.append(self._plain(part) if number is None else array("I", [number]).tobytes())
+        return b"".join(found)
+
+    def _plain(self, chunk: str) -> bytes:
+        if chunk.isascii():
+            text, split = chunk.lower(), self.merges.split_ascii
+        else:
+            text, split = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower(), self.merges.split
+        if text.isalpha():
+            return self._word(text)  # the chunk itself is remembered
+        return b"".join(map(self.words.__getitem__, split.findall(text)))
+
+    def _word(self, word: str) -> bytes:
         symbols = word if word.isascii() and word.isprintable() else "".join(map(self.symbols.__getitem__, word.encode()))
-        ids = self.encode_word(symbols)
-        if len(word) <= 64:
-            if len(self.known) >= CACHED_WORDS:
-                self.known.clear()
-            self.known[word] = ids
-        return ids
-
-
-class TextEncoder(dict):
-    """Token ids of whole texts; ids of chunks met before are looked up, up to ``CACHED_CHUNKS`` of them."""
-
-    def __init__(self, encode_chunk: Callable[[str], list[int]]):
-        super().__init__()
-        self.encode_chunk = encode_chunk
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.encode_chunk(chunk), "<u4").tobytes()
-        if len(chunk) <= 64:
-            self[chunk] = ids
-        return ids
-
-    def packed_ids(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        if len(self) > CACHED_CHUNKS:
-            self.clear()
-        return b"".join(map(self.__getitem__, chunks(text)))
+        return array("I", self.encode_word(symbols)).tobytes()
 
 
 class Decoder:
-    """Turns a stream of ids into text, one id at a time.
+    """Turns a stream of ids into text, any number of ids at a time.
 
-    As the tokenizers library does for a file without a decoder, ``feed`` gives the
-    token's own text, with a blank before all but the first. ``feed_bytes`` restores
-    the words instead: it keeps the bytes of an unfinished character until the rest
-    arrives, and ends a word with a blank.
+    Each id adds bytes. Those of an unfinished character wait until the rest arrives, so
+    memory does not grow with the stream. As the tokenizers library does for a file
+    without a decoder, the bytes are the token's own text, with a blank before all but the
+    first. With ``restore`` they are the word's, and a blank ends the word.
     """
 
-    def __init__(self, merges: MergeList):
-        self.merges = merges
-        self.started = False
-        self.bytes = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
+    def __init__(self, merges: MergeList, restore: bool = False):
+        values = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
+        self.added = [b""] * (max(merges.tokens) + 1)
+        for number, token in merges.tokens.items():
+            if not restore:
+                self.added[number] = b" " + token.encode()
+            elif token in merges.special:
+                self.added[number] = token.encode()
+            else:
+                word = token.removesuffix(merges.word_end)
+                self.added[number] = bytes(values[symbol] for symbol in word) + b" " * (word != token)
+        self.unwanted = 0 if restore else 1
+        self.restart()
+
+    def restart(self) -> None:
+        """Forget the stream so far and begin another."""
         self.utf8 = codecs.getincrementaldecoder("utf-8")("replace")
+        self.skip = self.unwanted
 
-    def feed(self, number: int) -> str:
-        text = (" " if self.started else "") + self.merges.tokens[number]
-        self.started = True
-        return text
+    def feed(self, ids: list[int]) -> str:
+        """The characters that these ids complete."""
+        added = b"".join(map(self.added.__getitem__, ids))
+        if added and self.skip:
+            added, self.skip = added[self.skip :], 0
+        return self.utf8.decode(added)
 
-    def feed_bytes(self, number: int) -> str:
-        token = self.merges.tokens[number]
-        if token in self.merges.special:
-            return self.utf8.decode(b"", final=True) + token
-        word = token.removesuffix(self.merges.word_end)
-        text = self.utf8.decode(bytes(self.bytes[symbol] for symbol in word))
-        return text + " " if word != token else text
+    def finish(self) -> str:
+        """What is left of a character that never became whole."""
+        return self.utf8.decode(b"", final=True)
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -267,7 +267,7 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(read_definition(path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(ChunkEncoder(MergeList(shared.value)))
+        encoder = held(streaming_encoder, shared.value)
         for batch in batches:
             for run, texts in text_runs(batch):
                 packed = [encoder.packed_ids(text) for text in texts]
@@ -279,23 +279,37 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
 
-def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
-    """``encoded`` with ``decoded``, the text that the tokenizers library makes of ``ids``, special tokens kept."""
+def streaming_encoder(definition: str) -> TextEncoder:
+    return TextEncoder(MergeList(definition))
+
+
+def library_decoder(definition: str) -> Decoder:
+    return Decoder(MergeList(definition))
+
+
+def word_decoder(definition: str) -> Decoder:
+    return Decoder(MergeList(definition), restore=True)
+
+
+def decode_documents(encoded: DataFrame, path: str | None = None, restore: bool = False) -> DataFrame:
+    """``encoded`` with ``decoded``, the text that the tokenizers library makes of ``ids``, special tokens kept.
+
+    With ``restore`` it is the text that was encoded, in lower case, with a blank after each word.
+    """
     shared = encoded.sparkSession.sparkContext.broadcast(read_definition(path))
+    build = word_decoder if restore else library_decoder
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merges = MergeList(shared.value)
-        decoder = Decoder(merges)
-        size = max(merges.tokens) + 1
-        first, later = [""] * size, [""] * size
-        for number in merges.tokens:
-            decoder.started = False
-            first[number], later[number] = decoder.feed(number), decoder.feed(number)
+        decoder = held(build, shared.value)
         for batch in batches:
             decoded = []
             for ids in batch.column("ids"):
-                numbers = ids.values.to_numpy().tolist()
-                decoded.append("".join([first[n] for n in numbers[:1]] + [later[n] for n in numbers[1:]]))
+                numbers = ids.values.to_numpy()
+                decoder.restart()
+                parts = [
+                    decoder.feed(numbers[k : k + DECODED_TOGETHER].tolist()) for k in range(0, len(numbers), DECODED_TOGETHER)
+                ]
+                decoded.append("".join([*parts, decoder.finish()]))
             yield batch.append_column("decoded", pa.array(decoded, pa.string()))
 
     return encoded.mapInArrow(decode, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))

@@ -7,7 +7,7 @@ pairs share then follows from how each differs from the base.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +15,17 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from marketlens.llm.bloom import build_filter
 from marketlens.llm.components import connected_components
-from marketlens.llm.storage import checkpointed, stored
+from marketlens.llm.storage import checkpointed, passing_tables, stored
 from marketlens.llm.text_arrays import mix, shingle_sets
 
 COMMON_DOCUMENTS = 20
 COMMON_SHINGLES = 1 << 19
 LEADERS = 6
 COUNTED_TOGETHER = 1 << 22
+COMPARED_WITH_A_BASE = 500
+
+RELATION_NAMES = ["doc", "base", "size", "base_size", "missing", "extra"]
+RELATION_TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
 
 
 def near_duplicate_documents(docs: DataFrame, threshold_percent: int = 80) -> DataFrame:
@@ -35,19 +39,19 @@ def near_duplicate_documents(docs: DataFrame, threshold_percent: int = 80) -> Da
     64-bit hashes.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    common = _common_shingles(docs)
-    sets = stored(_indexed_sets(docs, common, threshold_percent), "shingle-sets")
-    key = ["n_shingles", "key_1", "key_2"]
-    classes = sets.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("first_id"))
-    lists = stored(_index_lists(sets, classes), "shingle-lists")
-    links = _links(docs, lists, threshold_percent)
-    groups = connected_components(links)
-    named = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
-        *key, F.coalesce("component", "first_id").alias("component_id")
-    )
-    return sets.join(named, key, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    with passing_tables(docs.sparkSession) as store:
+        sets = store(_indexed_sets(docs, _common_shingles(docs), threshold_percent), "shingle-sets")
+        key = ["n_shingles", "key_1", "key_2"]
+        classes = sets.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("first_id"))
+        lists = store(_index_lists(sets, classes), "shingle-lists")
+        groups = connected_components(_links(docs, lists, threshold_percent, store))
+        named = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
+            *key, F.coalesce("component", "first_id").alias("component_id")
+        )
+        found = sets.join(named, key, "left").select(
+            "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        )
+        return stored(found, "near-duplicates")
 
 
 def _common_shingles(docs: DataFrame) -> np.ndarray:
@@ -163,7 +167,7 @@ def _enough(shared: Column, size_a: Column, size_b: Column, percent: int) -> Col
     return (100 + percent) * shared >= percent * (size_a + size_b)
 
 
-def _links(docs: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
+def _links(docs: DataFrame, lists: DataFrame, percent: int, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Links ``(a, b)`` that connect all sets which links connect.
 
     Each list is cut into blocks of like size. First the sets of a block meet a few
@@ -185,7 +189,7 @@ def _links(docs: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
     )
     met = checkpointed(met)
     based = met.groupBy("a").agg(F.max_by("b", F.struct("times", -F.col("b"))).alias("b"))
-    relations = stored(_relations(based, _full_sets(docs, met), percent), "shingle-relations")
+    relations = store(_linked_with_base(docs, based, percent), "shingle-relations")
     others = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     known = based.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     links = relations.select(F.col("doc").alias("a"), F.col("base").alias("b")).union(
@@ -213,43 +217,51 @@ def _links(docs: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
     return found.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
 
 
-def _full_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``(doc, shingles)`` of the documents in ``pairs``; a Bloom filter spares the others the shuffle."""
-    ids = checkpointed(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct())
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` that may be among ``ids``; a Bloom filter spares the others the shuffle."""
+    ids = checkpointed(ids.distinct())
     wanted = build_filter(ids.select(F.xxhash64("doc").alias("key")), ids.count())
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     @F.arrow_udf("boolean")
-    def in_pairs(keys: pa.Array) -> pa.Array:
+    def may_be_wanted(keys: pa.Array) -> pa.Array:
         return pa.array(shared.value.might_contain(keys.to_numpy(zero_copy_only=False)))
 
-    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return docs.where(may_be_wanted(F.xxhash64("doc_id"))).withColumnRenamed("doc_id", "doc")
+
+
+def _linked_with_base(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` that link, and how the set of ``a`` differs from that of its base ``b``.
+
+    Texts are shuffled, which are a fraction of their shingles in size. A base comes
+    before the documents compared with it; one that has many is sent to several tasks.
+    """
+    texts = _texts_of(docs, pairs.select(F.col("a").alias("doc")).union(pairs.select("b")))
+    shares = pairs.groupBy("b").agg(F.ceil(F.count("*") / COMPARED_WITH_A_BASE).alias("shares"))
+    members = pairs.join(shares, "b").select("b", F.pmod(F.xxhash64("a"), "shares").alias("share"), F.col("a").alias("doc"))
+    bases = shares.select("b", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.col("b").alias("doc"))
+    rows = members.union(bases).join(texts, "doc").select("b", "share", "doc", "text")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        base, base_set = None, None
         for batch in batches:
-            sets = [found.view(np.int64) for found in shingle_sets(batch.column(1))]
-            offsets = np.cumsum([0, *map(len, sets)])
-            values = pa.array(np.concatenate(sets) if sets else np.zeros(0, np.int64))
-            shingles = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-            yield pa.RecordBatch.from_arrays([batch.column(0), shingles], ["doc", "shingles"])
-
-    possible = docs.where(in_pairs(F.xxhash64("doc_id"))).mapInArrow(full, "doc long, shingles array<long>")
-    return stored(possible.join(ids, "doc", "left_semi"), "full-shingle-sets")
-
-
-def _relations(based: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """How each set that links with its base differs from it."""
-    base = sets.toDF("b", "base_set")
-    return (
-        based.join(sets.withColumnRenamed("doc", "a"), "a")
-        .join(base, "b")
-        .select(
-            F.col("a").alias("doc"),
-            F.col("b").alias("base"),
-            F.size("shingles").alias("size"),
-            F.size("base_set").alias("base_size"),
-            F.array_except("base_set", "shingles").alias("missing"),
-            F.array_except("shingles", "base_set").alias("extra"),
-        )
-        .where(_enough(F.col("base_size") - F.size("missing"), F.col("size"), F.col("base_size"), percent))
+            found = []
+            for b, doc, shingles in zip(batch["b"].to_pylist(), batch["doc"].to_pylist(), shingle_sets(batch["text"])):
+                if doc == b:
+                    base, base_set = b, shingles
+                    continue
+                shared = np.isin(shingles, base_set, assume_unique=True)
+                if base == b and (100 + percent) * int(shared.sum()) >= percent * (len(shingles) + len(base_set)):
+                    missing = np.setdiff1d(base_set, shingles, assume_unique=True)
+                    found.append((doc, b, len(shingles), len(base_set), missing.view(np.int64), shingles[~shared].view(np.int64)))
+            if found:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in zip(zip(*found), RELATION_TYPES)], RELATION_NAMES
+                )
+
+    dealt = rows.repartition("b", "share").sortWithinPartitions("b", "share", F.col("doc") != F.col("b"))
+    return dealt.select("b", "doc", "text").mapInArrow(
+        compare, "doc long, base long, size int, base_size int, missing array<long>, extra array<long>"
     )
 
 
@@ -274,10 +286,5 @@ def _compare(docs: DataFrame, pairs: DataFrame, relations: DataFrame, percent: i
         pairs.where("derived").join(left, "a").join(right, "b")
         .where(_enough(shared, F.col("size_a"), F.col("size_b"), percent))
     )
-    others = pairs.where("NOT derived")
-    sets = _full_sets(docs, others)
-    whole = (
-        others.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-        .where(_enough(F.size(F.array_intersect("set_a", "set_b")), F.size("set_a"), F.size("set_b"), percent))
-    )
-    return derived.select("a", "b").union(whole.select("a", "b"))
+    whole = _linked_with_base(docs, pairs.where("NOT derived"), percent)
+    return derived.select("a", "b").union(whole.select(F.col("doc").alias("a"), F.col("base").alias("b")))

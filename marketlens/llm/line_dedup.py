@@ -8,21 +8,23 @@ from marketlens.llm.storage import stored
 
 NEAR_LINE_WORDS = 10
 WHOLE = -1
+WORDS = "length(line) - length(replace(line, ' ', '')) + 1"
 
 
 def deduplicate_lines(docs: DataFrame, near_line_words: int = NEAR_LINE_WORDS) -> DataFrame:
     """``docs`` with each repeated line kept in its earliest place only, and ``removed_lines``.
 
-    Lines are compared without blanks at their ends. A line goes if an earlier one is
+    Lines are compared without white space at their ends. A line goes if an earlier one is
     equal, or if both have at least ``near_line_words`` words and one inserted, deleted
     or replaced word turns one into the other. Words stand between single blanks.
     Earlier means a smaller ``doc_id``, then a line further up; a null id comes first.
 
     Lines without a word stay, and so do null texts. Equal rows are one document and
-    all keep the same lines. Other columns are passed on.
+    all keep the same lines. Other columns are passed on, whatever their names; one that
+    is called ``removed_lines`` stays as it is and the count is left out.
     """
     lines = _with_text_key(docs).select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.withColumn("line", F.trim("line")).where("line <> ''")
+    lines = lines.withColumn("line", _trimmed(F.col("line"))).where("line <> ''").withColumn("words", F.expr(WORDS))
     first = stored(
         lines.select(
             F.struct("doc_id", "text_key", "at").alias("place"),
@@ -39,8 +41,12 @@ def deduplicate_lines(docs: DataFrame, near_line_words: int = NEAR_LINE_WORDS) -
     return _keep_lines(docs, left)
 
 
+def _trimmed(line: Column) -> Column:
+    return F.trim(line, F.lit(" \t\r\f\v"))
+
+
 def _with_text_key(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("text_key", F.xxhash64("doc_id", "text"))
+    return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_key"))
 
 
 def _half_keys(near_line_words: int) -> Column:
@@ -49,13 +55,12 @@ def _half_keys(near_line_words: int) -> Column:
     Two lines that differ in one word share a half, cut by the word count of the
     shorter one. So each line is cut by its own count and by one word less.
     """
-    words = "(length(line) - length(replace(line, ' ', '')) + 1)"
     keys = []
-    for count in (words, f"({words} - 1)"):
+    for count in ("words", "(words - 1)"):
         half = f"cast({count} div 2 as int)"
         keys.append(f"xxhash64('start', {count}, substring_index(line, ' ', {half}))")
         keys.append(f"xxhash64('end', {count}, substring_index(line, ' ', {half} - {count}))")
-    return F.expr(f"if({words} >= {near_line_words}, array({', '.join(keys)}), null)")
+    return F.expr(f"if(words >= {near_line_words}, array({', '.join(keys)}), null)")
 
 
 def _sharing_a_half(first: DataFrame) -> DataFrame:
@@ -85,7 +90,7 @@ def _near_copies(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     texts = _with_text_key(docs).select("doc_id", "text_key", "text").join(by_document.drop("doc_id"), "text_key")
     lines = stored(
         texts.select(F.split("text", "\n").alias("lines"), F.explode("found").alias("found"))
-        .select("found.*", F.split(F.trim(F.element_at("lines", F.col("found.place.at") + 1)), " ").alias("words"))
+        .select("found.*", F.split(_trimmed(F.element_at("lines", F.col("found.place.at") + 1)), " ").alias("words"))
         .dropDuplicates(["line_key", "place"]),
         "near-line-candidates",
     )
@@ -140,23 +145,17 @@ def _keep_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
     """``docs`` with the lines at ``places`` and those without a word."""
     kept = places.groupBy("place.doc_id", "place.text_key").agg(F.collect_list("place.at").alias("kept")).drop("doc_id")
     no_lines = F.array().cast("array<int>")
+    lines = F.split("row.text", "\n")
+    blank = F.filter(F.transform(lines, lambda line, at: F.when(_trimmed(line) == "", at)), lambda at: at.isNotNull())
     marked = (
-        _with_text_key(docs)
+        docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("text_key"))
         .join(kept, "text_key", "left")
-        .withColumn("lines", F.split("text", "\n"))
-        .withColumn(
-            "kept",
-            F.array_sort(
-                F.array_union(
-                    F.coalesce("kept", no_lines),
-                    F.filter(F.transform("lines", lambda line, at: F.when(F.trim(line) == "", at)), lambda at: at.isNotNull()),
-                )
-            ),
-        )
+        .select("row", lines.alias("lines"), F.array_sort(F.array_union(F.coalesce("kept", no_lines), blank)).alias("kept"))
     )
     text = F.array_join(F.transform("kept", lambda at: F.get("lines", at)), "\n")
-    removed = F.coalesce(F.size("lines") - F.size("kept"), F.lit(0))
-    return marked.select(
-        *(F.when(F.col("text").isNotNull(), text).alias(c) if c == "text" else F.col(c) for c in docs.columns),
-        removed.alias("removed_lines"),
-    )
+    columns = [
+        F.when(F.col("row.text").isNotNull(), text).alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns
+    ]
+    if "removed_lines" not in docs.columns:
+        columns.append(F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)).alias("removed_lines"))
+    return marked.select(columns)

@@ -12,15 +12,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
 
-from marketlens.llm.bpe import ChunkEncoder, MergeList, TextEncoder, read_definition
+from marketlens.llm.bpe import MergeList, TextEncoder, read_definition
 from marketlens.llm.storage import stored
 from marketlens.llm.text_arrays import text_runs
+from marketlens.llm.workers import held
 
 SEQUENCE_TOKENS = 4096
-PRICING_ROUNDS = 300
-LEARNING_RATE = 0.5
-FULL_SHARE = 0.998
-REFUSED_IN_A_ROW = 20
+LEARNING_RATE = 1e-4
+PRICED_LENGTHS = 32
+FILLING_LENGTHS = (32, 256)
+LEFT_TO_FIT = 0.1
 RANK_SHARES = 64
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 RESULT = PIECE + ", sequence_id long, offset long"
@@ -57,14 +58,18 @@ def pack_documents(
     return _ranked(pieces).mapInArrow(place, RESULT)
 
 
+def library_encoder(definition: str) -> TextEncoder:
+    """An encoder whose words go through the tokenizers library."""
+    model = Tokenizer.from_str(definition).model
+    return TextEncoder(MergeList(definition), lambda word: [token.id for token in model.tokenize(word)])
+
+
 def document_pieces(docs: DataFrame, path: str | None, capacity: int, end_id: int) -> DataFrame:
     """Documents as token ids, cut to ``capacity``: where each piece starts, its length, and a CRC-32 of its ids."""
     shared = docs.sparkSession.sparkContext.broadcast(read_definition(path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Tokenizer.from_str(shared.value).model
-        by_library = ChunkEncoder(MergeList(shared.value), lambda word: [token.id for token in model.tokenize(word)])
-        encoder = TextEncoder(by_library)
+        encoder = held(library_encoder, shared.value)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for run, texts in text_runs(batch):
@@ -113,57 +118,71 @@ def plan_sequences(histogram: np.ndarray, capacity: int) -> list[Sequences]:
     """Few sequences that hold ``histogram[n]`` pieces of each length ``n``.
 
     A fill pattern says how many pieces of each length share a sequence. The linear
-    program that covers all pieces with the fewest patterns has one price per
-    length. Each round a knapsack finds the pattern worth most at these prices and
-    uses it; lengths that are covered ahead of others then get cheaper by a factor
-    that grows with their covered share. Whole uses of full patterns are kept, and
-    what rounding leaves over goes to the fullest sequence with room for it.
+    program that covers all pieces with the fewest patterns has one price per length. In
+    each round a knapsack finds the pattern worth most at these prices among those that
+    the pieces left can fill. It is used as often as they allow, in whole sequences, and
+    each length in it gets cheaper by a factor that grows with its share covered by this,
+    so lengths that lag behind come next. Prices stay so near each other that no pattern
+    leaves a token of room to avoid cheap lengths. The knapsack is offered the dearest
+    lengths and some others to fill up with, more of them if those do not fill a sequence.
+
+    No plan needs fewer sequences than its tokens fill, so full patterns are as good as
+    any. Rounds end when patterns are no longer full or ``LEFT_TO_FIT`` of the tokens is
+    left, which then goes piece by piece to the fullest sequence with room for it.
     """
     left = histogram.astype(np.int64).copy()
     planned = [Sequences((capacity,), int(left[capacity]))] if left[capacity] else []
     left[capacity] = 0
     demand = np.maximum(left, 1)
-    weights = np.ones(capacity + 1)
-    refused = 0
-    for _ in range(PRICING_ROUNDS):
-        lengths = np.flatnonzero(left)
-        if not len(lengths) or refused == REFUSED_IN_A_ROW:
+    sizes = np.arange(capacity + 1)
+    weights = 1 + LEARNING_RATE * sizes / capacity  # long pieces are harder to place
+    mixed = np.random.default_rng(0).permutation(sizes)
+    least = LEFT_TO_FIT * (left @ sizes)
+    while left @ sizes > least:
+        waiting = mixed[left[mixed] > 0]
+        dearest = waiting[np.argsort(-weights[waiting], kind="stable")[:PRICED_LENGTHS]]
+        for others in FILLING_LENGTHS:
+            offered = np.union1d(dearest, waiting[:others])
+            pattern = best_pattern(offered.tolist(), left, weights, capacity)
+            if sum(pattern) == capacity:
+                break
+        else:
             break
-        pattern = best_pattern(lengths, lengths * weights[lengths], capacity)
         used, times = np.unique(pattern, return_counts=True)
-        times = np.minimum(times, left[used])
-        if used @ times < FULL_SHARE * capacity:  # fewer pieces are left than the pattern takes
-            weights[used] *= np.exp(-LEARNING_RATE)
-            refused += 1
-            continue
-        refused = 0
         count = int((left[used] // times).min())
-        count = max(1, count // 2)
         left[used] -= count * times
-        weights[used] *= np.exp(-LEARNING_RATE * count * times / demand[used] * used / capacity)
-        planned.append(Sequences(tuple(np.repeat(used, times).tolist()), count))
+        weights[used] *= np.exp(-LEARNING_RATE * count * times / demand[used])
+        planned.append(Sequences(tuple(pattern), count))
     return _best_fit(planned, left, capacity)
 
 
-def best_pattern(lengths: np.ndarray, values: np.ndarray, capacity: int) -> list[int]:
-    """The multiset of ``lengths`` with the greatest total value that fits ``capacity``."""
+def best_pattern(lengths: list[int], left: np.ndarray, weights: np.ndarray, capacity: int) -> list[int]:
+    """The pieces of ``lengths``, no more than are ``left`` of each, with the greatest value that fits ``capacity``.
+
+    A piece is worth its length times its weight. Copies of a length are offered in
+    lots of 1, 2, 4 and so on, which together give every number of them.
+    """
+    lots = []
+    for length in lengths:
+        copies, lot = min(int(left[length]), capacity // length), 1
+        while copies:
+            lot = min(lot, copies)
+            lots.append((length, lot))
+            copies -= lot
+            lot *= 2
     best = np.zeros(capacity + 1)
-    last = np.zeros(capacity + 1, np.int64)
-    fitting = np.searchsorted(lengths, np.arange(capacity + 1), "right").tolist()
-    for size in range(1, capacity + 1):
-        best[size] = best[size - 1]
-        if fits := fitting[size]:
-            worth = best[size - lengths[:fits]] + values[:fits]
-            top = int(worth.argmax())
-            if worth[top] > best[size]:
-                best[size], last[size] = worth[top], lengths[top]
-    pattern, size = [], capacity
-    while size:
-        if last[size]:
-            pattern.append(int(last[size]))
-            size -= int(last[size])
-        else:
-            size -= 1
+    taken = np.zeros((len(lots), capacity + 1), bool)
+    for k, (length, lot) in enumerate(lots):
+        size = length * lot
+        worth = best[:-size] + size * weights[length]
+        np.greater(worth, best[size:], out=taken[k, size:])
+        np.maximum(worth, best[size:], out=best[size:])
+    pattern, room = [], capacity
+    for k in range(len(lots) - 1, -1, -1):
+        if taken[k, room]:
+            length, lot = lots[k]
+            pattern += [length] * lot
+            room -= length * lot
     return pattern
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from marketlens.llm.bpe import byte_symbols
 from marketlens.llm.text_arrays import text_runs
+from marketlens.llm.workers import held
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -144,12 +144,6 @@ class TokenCounter:
         return total + len(before) - 1 - int(np.searchsorted(before, begin))
 
 
-@lru_cache(maxsize=1)
-def token_counter(definition: str) -> TokenCounter:
-    """One counter for each worker process, kept between tasks."""
-    return TokenCounter(definition)
-
-
 def count_tokens(docs: DataFrame, path: str | None = None) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens)`` for each row of ``docs``, over its whole text.
 
@@ -163,7 +157,7 @@ def count_tokens(docs: DataFrame, path: str | None = None) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = token_counter(shared.value)
+        counter = held(TokenCounter, shared.value)
         for batch in batches:
             for run, texts in text_runs(batch):
                 sizes = pc.fill_null(pc.binary_length(run.column("text")), 0).cast(pa.int64())

@@ -3,15 +3,18 @@
 import hashlib
 import math
 import os
+import zlib
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from marketlens.llm import queries
-from marketlens.llm.bpe import decode_documents, encode_documents, tokenizer_path
+from marketlens.llm import packing, queries
+from marketlens.llm.bpe import Decoder, MergeList, TextEncoder, decode_documents, encode_documents, read_definition, tokenizer_path
 from marketlens.llm.fingerprints import fingerprint_documents, with_replaced_end
 from marketlens.llm.jaccard_join import near_duplicate_documents
 from marketlens.llm.language_id import language_of, train_language_model
@@ -68,9 +71,42 @@ def test_tokens_equal_the_library(docs):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_decoding_restores_the_words(spark):
+    texts = ["Hello  wörld, 東京 🙂!", "naïve Straße\n\nnew line", "x" * 70_000, "", None]
+    found = {r.doc_id: r.decoded for r in decode_documents(encode_documents(documents(spark, texts)), restore=True).collect()}
+    assert found == {0: "hello wörld , 東京 🙂! ", 1: "naïve straße new line ", 2: "x" * 70_000 + " ", 3: "", 4: ""}
+
+
+def test_decoder_keeps_unfinished_characters():
+    merges = MergeList(read_definition())
+    encoder = TextEncoder(merges)
+    text = "東京 🙂 ωδή"
+    ids = [int.from_bytes(encoder.packed_ids(text)[k : k + 4], "little") for k in range(0, len(encoder.packed_ids(text)), 4)]
+    decoder = Decoder(merges, restore=True)
+    assert "".join(decoder.feed([number]) for number in ids) + decoder.finish() == text + " "
+
+
+def test_most_sequences_come_from_priced_patterns(monkeypatch):
+    rng = np.random.default_rng(4)
+    histogram = np.bincount(np.minimum(rng.lognormal(6, 1, 3_000).astype(int) + 1, 4096), minlength=4097)
+    left_over = []
+    fit = packing._best_fit
+    monkeypatch.setattr(packing, "_best_fit", lambda planned, left, size: left_over.append(left.copy()) or fit(planned, left, size))
+    plan = packing.plan_sequences(histogram, 4096)
+    sizes = np.arange(4097)
+    placed = sum(np.bincount(group.lengths, minlength=4097) * group.count for group in plan)
+    assert (placed == histogram).all() and all(sum(group.lengths) <= 4096 for group in plan)
+    assert left_over[0] @ sizes < 0.3 * (histogram @ sizes)
+    assert sum(group.count for group in plan) <= 1.005 * (histogram @ sizes) / 4096 + 1
+
+
 def test_packing_places_every_token_once(docs):
-    lengths = {r.doc_id: len(r.ids) + 1 for r in encode_documents(docs).collect()}
+    encoded = {r.doc_id: [*r.ids, 1] for r in encode_documents(docs).collect()}
+    lengths = {doc_id: len(ids) for doc_id, ids in encoded.items()}
     rows = pack_documents(docs).collect()
+    for row in rows:
+        piece = encoded[row.doc_id][row.start : row.start + row.length]
+        assert row.ids_crc32 == zlib.crc32(b"".join(number.to_bytes(4, "little") for number in piece))
     for doc_id, length in lengths.items():
         pieces = sorted((r.piece, r.start, r.length) for r in rows if r.doc_id == doc_id)
         assert [start for _, start, _ in pieces] == list(range(0, length, 4096))
@@ -106,6 +142,26 @@ def test_repeated_lines_stay_in_their_earliest_place(spark):
     }
 
 
+def test_columns_and_blank_lines_come_through_line_dedup(spark):
+    extra = ["kept", "lines", "text_key", "removed_lines", "row", "line", "words"]
+    docs = documents(spark, ["one\n\t\ntwo", "three\n\t\n \none", None]).select("*", *(F.lit(name).alias(name) for name in extra))
+    rows = {r.doc_id: r for r in deduplicate_lines(docs).collect()}
+    assert {k: r.text for k, r in rows.items()} == {0: "one\n\t\ntwo", 1: "three\n\t\n ", 2: None}
+    assert all(rows[k][name] == name for k in rows for name in extra)
+
+
+def test_pipeline_runs_on_odd_rows(spark, scratch_dir):
+    ordinary = [f"the {WORDS[k]} of the {WORDS[k + 1]} is on the table\nand it was {WORDS[k + 2]} again" for k in range(50)]
+    texts = [*ordinary, None, "", " \n\t", "12 + 3", ordinary[0]]
+    docs = documents(spark, texts).select("*", F.lit("x").alias("found"), F.lit(1).alias("kept"), F.lit(2).alias("row"))
+    docs.union(docs.where("doc_id = 3")).write.parquet(f"{scratch_dir}/documents.parquet")
+    labels = spark.createDataFrame([(0, 0), (1, None)], "doc_id long, toxic int")
+    labels.write.parquet(f"{scratch_dir}/labels.parquet")
+    rows = corpus_pipeline.run(spark, scratch_dir).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(50))
+    assert len({r.sequence_id for r in rows}) == 1
+
+
 def test_toxic_words_are_found_in_disguise(spark):
     plain = [f"the {WORDS[k]} is a nice {WORDS[k + 1]} to see" for k in range(50)]
     texts = plain + [f"{text} you grumbolt" for text in plain]  # an invented insult

@@ -1,7 +1,12 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before kept. ``run`` writes every
-stage's result to the shared folder, so a lost executor repeats one stage at most.
+stage's result to the shared folder, so a lost executor repeats one stage at most, and
+removes it once the next stage has read it.
+
+Other columns of ``documents`` come through up to the last stage, whatever their names.
+Null, empty and wordless texts have no language and are dropped with it. Rows that are
+equal, or repeat a ``doc_id``, pass the filters each; of equal rows one is kept.
 """
 
 from __future__ import annotations
@@ -13,7 +18,7 @@ from marketlens.llm.language_id import UNDETERMINED, language_of, train_language
 from marketlens.llm.line_dedup import deduplicate_lines
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.queries import TOXIC_FROM
-from marketlens.llm.storage import stored
+from marketlens.llm.storage import passing_tables, stored
 from marketlens.llm.toxicity import toxicity, train_toxicity_model
 
 
@@ -25,9 +30,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language and fill in missing ``lang`` values."""
-    found = docs.withColumn("found", language_of(train_language_model(docs), F.col("text"), docs)["lang_pred"])
-    columns = [F.coalesce("lang", "found").alias(c) if c == "lang" else F.col(c) for c in docs.columns]
-    return found.where(F.col("found") != UNDETERMINED).select(columns)
+    language = language_of(train_language_model(docs), F.col("text"), docs)["lang_pred"]
+    found = docs.select(F.struct(*docs.columns).alias("row"), language.alias("language")).where(F.col("language") != UNDETERMINED)
+    filled = {"lang": F.coalesce("row.lang", "language")}
+    return found.select(*(filled.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,6 +65,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``sf_dir``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
-    return docs
+    with passing_tables(spark) as store:
+        for name, stage in STAGES[:-1]:
+            docs = store(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        name, stage = STAGES[-1]
+        return stored(stage(spark, docs, sf_dir), name)

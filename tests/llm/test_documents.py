@@ -17,7 +17,7 @@ from marketlens.llm import packing, queries
 from marketlens.llm.bpe import Decoder, MergeList, TextEncoder, decode_documents, encode_documents, read_definition, tokenizer_path
 from marketlens.llm.fingerprints import fingerprint_documents, with_replaced_end
 from marketlens.llm.jaccard_join import near_duplicate_documents
-from marketlens.llm.language_id import language_of, train_language_model
+from marketlens.llm.language_id import context_trees, language_of, train_language_model
 from marketlens.llm.line_dedup import deduplicate_lines
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.pseudo_likelihood import score_documents, train_window_network
@@ -193,6 +193,33 @@ def test_languages_are_told_apart_on_unseen_text(spark):
     assert all(0 <= f.score <= 1 for f in found)
 
 
+def test_many_languages_keep_their_contexts():
+    """Twenty made-up languages share 190 byte values and pairs of them, and differ in what follows three bytes."""
+    rng = np.random.default_rng(6)
+    contexts = rng.integers(60, 250, (30_000, 3)).astype(np.int64) @ [1 << 24, 1 << 16, 1 << 8]
+    followers = rng.integers(60, 250, (20, len(contexts)))
+    names = np.repeat([f"l{k:02}" for k in range(20)], len(contexts))
+    model = context_trees(names, (contexts + followers).ravel(), np.full(len(names), 3))
+    assert sum(table.nbytes for table in model.bits + model.escapes) < 250e6
+    for k in (0, 7, 19):
+        text = (contexts[:200] + followers[k, :200]).astype(">u4").tobytes()
+        bits = model.code_lengths(np.array([0, len(text)]), np.frombuffer(text, np.uint8))
+        assert bits[0].argmin() == k
+
+
+def test_code_lengths_are_those_of_probabilities():
+    text = b"abracadabra"
+    windows = np.array([int.from_bytes((b"   " + text)[k : k + 4], "big") for k in range(len(text))])
+    model = context_trees(np.full(len(text), "x"), windows, np.ones(len(text), int))
+    for before in (b"", b"a", b"abr", b"zzz", b"zab"):
+        lengths = [
+            model.code_lengths(np.array([0, len(before) + 1]), np.frombuffer(before + bytes([byte]), np.uint8))[0, 0]
+            for byte in range(256) if not 65 <= byte <= 90
+        ]
+        known = model.code_lengths(np.array([0, len(before)]), np.frombuffer(before, np.uint8))[0, 0]
+        assert 0.85 < np.exp2(known - np.array(lengths)).sum() <= 1.0001  # capitals hold the rest
+
+
 def test_words_in_their_place_are_likelier(spark):
     ordered = [" ".join(WORDS[(k + j) % 20] for j in range(200)) for k in range(100)]
     network = train_window_network(documents(spark, ordered))

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from marketlens.llm.bpe import MergeList, TextEncoder, read_definition
 from marketlens.llm.storage import stored
 from marketlens.llm.text_arrays import text_runs
-from marketlens.llm.workers import held
+from marketlens.llm.workers import held, release
 
 SEQUENCE_TOKENS = 4096
 LEARNING_RATE = 1e-4
@@ -46,6 +46,7 @@ def pack_documents(
     places = docs.sparkSession.sparkContext.broadcast(places_by_rank(plan_sequences(histogram, capacity)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         keys, first_sequences, offsets = places.value
         for batch in batches:
             length, rank = (batch.column(name).to_numpy() for name in ("length", "rank"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
 from typing import Any
 
@@ -10,6 +11,7 @@ import pyarrow as pa
 REMEMBERED_LENGTH = 64
 
 _held: tuple[Callable, str, Any] | None = None
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
 
 
 def held(build: Callable[[str], Any], definition: str) -> Any:
@@ -26,11 +28,12 @@ def held(build: Callable[[str], Any], definition: str) -> Any:
 
 
 def release() -> None:
-    """Drop what the worker holds, before work that needs none of it."""
+    """Drop what the worker holds, before work that needs none of it, and return freed memory to the system."""
     global _held
-    if _held is not None:
-        _held = None
-        pa.default_memory_pool().release_unused()
+    _held = None
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
 
 
 class Recent(dict):

@@ -18,12 +18,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.money import USD_RATE
-from marketlens.operators import customers, forecasting, lanes, model, sales, stats
+from marketlens.operators import baskets, customers, forecasting, headlines, lanes, model, reconciliation, sales, stats
 from marketlens.operators.approx import approx_category_order_counts as _approx_categories
 from marketlens.operators.approx import approx_seller_order_counts as _approx_sellers
 from marketlens.plans import dashboard, refresh, reports
 from marketlens.sources import raw as raw_tables
 from marketlens.sources.reports import export_by_key, export_report, read_by_key, read_report
+from marketlens.sources.validation import validate_raw_tables
 from marketlens.workspace import files_state, workspace
 
 
@@ -80,6 +81,11 @@ def stage_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_tables.write_staging(spark, data_dir, workspace(spark, data_dir, "staging"))
 
 
+def raw_data_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faulty values per checked raw column; the faulty rows are set aside in the shared folder."""
+    return validate_raw_tables(spark, data_dir, workspace(spark, data_dir, "faulty_rows"))
+
+
 def parse_order_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_tables.parse_order_timestamps(
         raw_tables.read_raw_table(spark, data_dir, "shop_orders")
@@ -208,6 +214,32 @@ def delivery_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lanes.delivery_lanes(_staged(spark, data_dir, *tables))
 
 
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconciliation.payment_reconciliation(_staged(spark, data_dir, "shop_orders", "order_items", "order_payments"))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.products_bought_together(_staged(spark, data_dir, "order_items")["order_items"])
+
+
+def category_review_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    reviews = _staged(spark, data_dir, "order_reviews")["order_reviews"]
+    return baskets.category_review_words(reviews, _fact(spark, data_dir))
+
+
+def headline_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline findings, from the reports that hold them."""
+    fact = _fact(spark, data_dir)
+    persons = customers.rfm_base(fact)
+    return headlines.headline_insights(
+        sales.top_categories_total_gmv(fact),
+        persons,
+        customers.rfm_segment_sizes(customers.rfm_metrics(persons)),
+        sales.top_states(sales.geographic_category_demand(fact)),
+        sales.category_gmv_by_month(fact),
+    )
+
+
 def price_review_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     pricing = sales.pricing_distribution_by_category(_fact(spark, data_dir))
     return stats.price_review_correlation(pricing)

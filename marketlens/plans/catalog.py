@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.money import USD_RATE
-from marketlens.operators import baskets, customers, forecasting, headlines, lanes, model, reconciliation, sales, stats
+from marketlens.operators import baskets, customers, forecasting, headlines, lanes, late_risk, model, reconciliation, sales, stats
 from marketlens.operators.approx import approx_category_order_counts as _approx_categories
 from marketlens.operators.approx import approx_seller_order_counts as _approx_sellers
 from marketlens.plans import dashboard, refresh, reports
@@ -214,6 +214,10 @@ def delivery_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lanes.delivery_lanes(_staged(spark, data_dir, *tables))
 
 
+def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_risk.late_delivery_risk(_staged(spark, data_dir, "shop_orders", "customers", "order_items", "sellers"))
+
+
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.payment_reconciliation(_staged(spark, data_dir, "shop_orders", "order_items", "order_payments"))
 

@@ -124,6 +124,16 @@ TEXT_DEFAULTS: dict[str, dict[str, str]] = {
 }
 
 
+# The column that each table is first joined or grouped by when the fact is built.
+JOIN_KEYS: dict[str, str] = {
+    "shop_orders": "customer_id",
+    "customers": "customer_id",
+    "order_items": "order_id",
+    "order_payments": "order_id",
+    "order_reviews": "order_id",
+}
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -225,8 +235,15 @@ def clean_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def stage_tables(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Cleaned (staged) version of each raw table, as lazy DataFrames."""
-    return {name: clean_table(df, name) for name, df in raw.items()}
+    """Cleaned (staged) version of each raw table, as lazy DataFrames.
+
+    Rows are first partitioned by the key they are joined or grouped by next. Copies
+    share it, so one shuffle serves both dropping them and that next step.
+    """
+    return {
+        name: clean_table(df.repartition(JOIN_KEYS[name]) if name in JOIN_KEYS else df, name)
+        for name, df in raw.items()
+    }
 
 
 def staged_from_raw(

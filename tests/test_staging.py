@@ -124,3 +124,9 @@ def test_trend_on_sample_uses_all_rows_when_few(spark):
     sampled = stats.price_review_trend_on_sample(fact, n=12_000).first()
     # Same rows, summed in another order: equal up to rounding.
     assert sampled.n == full.n and sampled.slope == pytest.approx(full.slope, rel=1e-9)
+
+
+def test_copies_are_dropped_in_the_shuffle_that_groups_by_order(spark):
+    payments = stage_tables(example_tables(spark))["order_payments"]
+    plan = model.order_payment_agg(payments)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1

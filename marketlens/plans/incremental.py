@@ -42,11 +42,12 @@ from marketlens.operators.forecasting import demand_rows
 from marketlens.operators.model import FACT_COLUMNS, build_fact
 from marketlens.operators.sales import category_col, monthly_growth
 from marketlens.parallel import run_concurrently
-from marketlens.sources.raw import FACT_INPUTS, RAW_SCHEMAS, apply_schema, stage_tables
+from marketlens.sources.raw import FACT_INPUTS, RAW_SCHEMAS, apply_schema, parse_timestamps, stage_tables
 
 BUCKET = "order_bucket"
 MONTH = "order_month_part"  # purchase month of the order
 NO_MONTH = "none"  # an order without a purchase time, or rows whose order has not arrived
+AFFECTED = "affected"  # whether the merge replaces a stored fact row
 ORDER_TABLES = ("shop_orders", "order_items", "order_payments", "order_reviews")
 
 # Other stored raw tables are looked up by key: their rows are partitioned by a bucket of it.
@@ -68,6 +69,20 @@ def matching(rows: DataFrame, keys: DataFrame, key: str, how: str = "left_semi")
     return rows.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), how)
 
 
+def _not_stored(rows: DataFrame, stored: DataFrame | None, key: str | None) -> DataFrame:
+    """The distinct ``rows`` that are not among the ``stored`` ones.
+
+    Both are partitioned by ``key``, which copies share, so that a join on it can follow
+    without another shuffle.
+    """
+    both = rows.withColumn("_new", F.lit(True))
+    if stored is not None:
+        both = both.unionByName(stored.withColumn("_new", F.lit(False)))
+    if key:
+        both = both.repartition(key)
+    return both.groupBy(*rows.columns).agg(F.bool_and("_new").alias("_new")).where("_new").drop("_new")
+
+
 @dataclass(frozen=True)
 class View:
     """An additive aggregate of fact rows: contributions summed per key."""
@@ -211,13 +226,18 @@ class FactStore:
         keys: DataFrame | None = None,
         months: list[str] | None = None,
     ) -> DataFrame:
-        """Stored and batch rows of ``name`` (limited to ``keys`` if given)."""
+        """The batch's rows of ``name`` and the stored ones that ``keys`` (if given) may need.
+
+        Every order with a row in the batch is affected, so only stored order rows are
+        matched. Customers and products are matched by the joins that build the fact.
+        """
         stored = self._stored_rows(name, keys, months)
+        if stored is not None and keys is not None and name in ORDER_TABLES:
+            stored = matching(stored, keys, "order_id")
         parts = [rows for rows in (stored, batch.get(name)) if rows is not None]
         if not parts:
             return self.spark.createDataFrame([], _schema_text(name))
-        rows = reduce(DataFrame.unionByName, parts)
-        return rows if keys is None else matching(rows, keys, BUCKETED_KEYS.get(name, "order_id"))
+        return reduce(DataFrame.unionByName, parts)
 
     # ---- merging ----
 
@@ -231,7 +251,7 @@ class FactStore:
         if merged:
             return False
         # Cached rows are recomputed from the batch's source if an executor is lost.
-        batch = {name: apply_schema(df, name).dropDuplicates().persist() for name, df in batch.items()}
+        batch = {name: apply_schema(df, name).persist() for name, df in batch.items()}
         try:
             if not self._is_prepared(batch_id):
                 self._prepare(batch_id, batch)
@@ -264,8 +284,9 @@ class FactStore:
     def _prepare(self, batch_id: str, batch: Mapping[str, DataFrame]) -> None:
         """Store under ``pending`` what the merge changes, and last the batch's id.
 
-        ``orders`` are the affected orders and their months, ``old`` and ``new`` their
-        fact rows before and after, ``kept`` the other rows of the same partitions.
+        ``orders`` are the affected orders and their months, ``new`` their fact rows
+        after the merge, ``before`` all rows now in the same partitions, those of
+        affected orders marked.
         """
 
         def keep(rows: DataFrame, part: str) -> DataFrame:
@@ -293,8 +314,9 @@ class FactStore:
             cells = new.select(MONTH, BUCKET).distinct()
             touched = fact.where(F.col(MONTH).isin(months)).join(F.broadcast(cells), [MONTH, BUCKET], "left_semi")
         touched = touched.select(new.columns)
-        keep(matching(touched, orders, "order_id"), "old")
-        keep(matching(touched, orders, "order_id", "left_anti"), "kept")
+        wanted = orders.select(F.col("order_id").alias("_wanted"), F.lit(True).alias("_found"))
+        marked = touched.join(wanted, F.col("order_id").eqNullSafe(F.col("_wanted")), "left")
+        keep(marked.select(*new.columns, F.col("_found").isNotNull().alias(AFFECTED)), "before")
         keep(self.spark.createDataFrame([(batch_id,)], "batch_id string"), "batch")
 
     def _affected_orders(self, batch: Mapping[str, DataFrame], fact: DataFrame | None) -> DataFrame:
@@ -302,9 +324,8 @@ class FactStore:
         ids = [batch[t].select("order_id") for t in ORDER_TABLES if t in batch]
         months = []
         if "shop_orders" in batch:
-            months.append(stage_tables({"shop_orders": batch["shop_orders"]})["shop_orders"].select(
-                "order_id", purchase_month_part().alias(MONTH)
-            ))
+            bought = parse_timestamps(batch["shop_orders"], ["order_purchase_timestamp"])
+            months.append(bought.select("order_id", purchase_month_part().alias(MONTH)))
         if fact is not None:
             months.append(fact.select("order_id", MONTH))
             if "customers" in batch:
@@ -328,17 +349,15 @@ class FactStore:
         """Append the batch's rows that are not stored yet (exact copies change nothing)."""
         orders = self._pending("orders")
         months = [row[0] for row in orders.select(F.explode("months")).distinct().collect()]
-        place = orders.select(
-            F.col("order_id").alias("_order"), F.coalesce(F.get("months", F.lit(0)), F.lit(NO_MONTH)).alias(MONTH)
-        )
+        place = orders.select("order_id", F.get("months", F.lit(0)).alias(MONTH))
 
         def append(name: str, rows: DataFrame) -> None:
             stored = self._stored_rows(name, rows, months)
-            if stored is not None:
-                rows = rows.subtract(stored)
+            rows = _not_stored(rows, stored, "order_id" if name in ORDER_TABLES else BUCKETED_KEYS.get(name))
             parts = []
             if name in ORDER_TABLES:
-                rows = rows.join(place, F.col("order_id").eqNullSafe(F.col("_order"))).drop("_order")
+                # Rows without an order id lie in the part that every merge reads.
+                rows = rows.join(place, "order_id", "left").fillna(NO_MONTH, [MONTH])
                 parts = [MONTH]
             elif name in BUCKETED_KEYS:
                 rows = rows.withColumn(BUCKET, key_bucket(BUCKETED_KEYS[name], self.buckets))
@@ -354,7 +373,8 @@ class FactStore:
         recent partitions; late rows touch a few partitions of older months.
         """
         new = self._pending("new")
-        rows = new.unionByName(self._pending("kept"))
+        before = self._pending("before")
+        rows = new.unionByName(before.where(~F.col(AFFECTED)).drop(AFFECTED))
         rows.hint("rebalance", MONTH, BUCKET).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(MONTH, BUCKET).parquet(self._path("fact"))
@@ -362,7 +382,8 @@ class FactStore:
     def _update_view(self, view: View, seq: int) -> None:
         """New view version = previous version + contributions(new) - contributions(old)."""
         keys = list(view.keys)
-        plus, minus = (view.contributions(self._pending(part).select(*FACT_COLUMNS)) for part in ("new", "old"))
+        old = self._pending("before").where(AFFECTED)
+        plus, minus = (view.contributions(rows.select(*FACT_COLUMNS)) for rows in (self._pending("new"), old))
         values = [c for c in plus.columns if c not in keys]
         minus = minus.select(*keys, *[(-F.col(c)).alias(c) for c in values])
         parts = [plus, minus]

@@ -72,3 +72,10 @@ def test_new_orders_read_no_older_raw_rows(spark, scratch_dir):
     store.merge("a", first)
     stored = store._stored_rows("order_items", months=["2018-06"])
     assert {row.order_id for row in stored.collect()} == {"o2", "o6"}  # those that wait for their order
+
+
+def test_rows_of_the_batch_are_not_matched_with_their_own_orders(spark, scratch_dir):
+    (first, _), _ = _batches(spark)
+    rows = FactStore(spark, scratch_dir)._rows(first, "order_items", first["shop_orders"])
+    assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert rows.count() == first["order_items"].count()

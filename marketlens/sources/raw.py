@@ -238,7 +238,8 @@ def stage_tables(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Cleaned (staged) version of each raw table, as lazy DataFrames.
 
     Rows are first partitioned by the key they are joined or grouped by next. Copies
-    share it, so one shuffle serves both dropping them and that next step.
+    share it, so one shuffle serves both dropping them and that next step. A large
+    group of copies meets in one task, which holds a single row of it.
     """
     return {
         name: clean_table(df.repartition(JOIN_KEYS[name]) if name in JOIN_KEYS else df, name)

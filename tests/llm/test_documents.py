@@ -16,7 +16,7 @@ import corpus_pipeline
 from marketlens.llm import packing, queries
 from marketlens.llm.bpe import Decoder, MergeList, TextEncoder, decode_documents, encode_documents, read_definition, tokenizer_path
 from marketlens.llm.fingerprints import fingerprint_documents, with_replaced_end
-from marketlens.llm.jaccard_join import near_duplicate_documents
+from marketlens.llm.jaccard_join import MET_IN_EACH_LIST, _apart, near_duplicate_documents
 from marketlens.llm.language_id import context_trees, language_of, train_language_model
 from marketlens.llm.line_dedup import deduplicate_lines
 from marketlens.llm.packing import pack_documents
@@ -59,6 +59,18 @@ def test_near_duplicates_equal_brute_force(spark, docs):
     assert [found[k] for k in sorted(found)] == [(len(s), c) for s, c in zip(sets, component[:8] + component[9:])]
 
 
+def test_loose_ends_of_a_large_group_meet_few_others_first(spark):
+    # Made up for the test: 200 sets that share one list, half of them in one component.
+    rows = [(1, 7, (d, 200, 180), max(0, d - 99)) for d in range(200)]
+    placed = spark.createDataFrame(rows, "shingle long, block int, a struct<doc:long,size:int,rest:int>, group_a long")
+    few = {tuple(pair) for pair in _apart(placed, 80, MET_IN_EACH_LIST).collect()}
+    every = {tuple(pair) for pair in _apart(placed, 80).collect()}
+    assert few < every
+    assert len(every) == 200 * 199 // 2 - 100 * 99 // 2
+    assert len(few) <= 200 * MET_IN_EACH_LIST
+    assert {d for pair in few for d in pair} == set(range(200))
+
+
 def test_tokens_equal_the_library(docs):
     library = Tokenizer.from_file(tokenizer_path())
     library.no_truncation()

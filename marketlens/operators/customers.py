@@ -182,16 +182,16 @@ def rfm_base(fact: DataFrame, dedupe_item_values: bool = True) -> DataFrame:
 
     With ``dedupe_item_values`` monetary sums distinct (order, date, item GMV)
     values, so equal-valued items of one order count once; without it every item
-    counts. Both are computed per order first (grouped by order, which spreads a
-    heavy person), then per person.
+    counts. Both are computed per order first (partitioned by order, which spreads a
+    heavy person and serves the distinct values too), then per person.
     """
     rows = customer_rows(fact)
     ts = F.col("order_purchase_timestamp")
-    cents = to_cents(F.col("item_gmv_brl"))
-    order_value = F.sum_distinct(cents) if dedupe_item_values else F.sum(cents)
-    per_order = rows.groupBy(PERSON, "order_id", purchase_date(ts).alias("d")).agg(
-        order_value.alias("_cents")
-    )
+    items = rows.select(
+        PERSON, "order_id", purchase_date(ts).alias("d"), to_cents(F.col("item_gmv_brl")).alias("_item")
+    ).repartition("order_id")
+    order_value = F.sum_distinct(F.col("_item")) if dedupe_item_values else F.sum("_item")
+    per_order = items.groupBy(PERSON, "order_id", "d").agg(order_value.alias("_cents"))
     per_person = per_order.groupBy(PERSON).agg(
         F.max("d").alias("_last"),
         F.count(F.lit(1)).alias("frequency"),

@@ -134,6 +134,14 @@ JOIN_KEYS: dict[str, str] = {
 }
 
 
+# Options of stored Parquet tables. Most of their bytes are ids, text of few different
+# characters, which Zstandard stores in about half the space that Snappy needs.
+STORED = {"compression": "zstd"}
+
+# Up to so many digests of repeated rows are sent to every task.
+MAX_BROADCAST_DIGESTS = 1_000_000
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -215,6 +223,28 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def repeated_digests(df: DataFrame) -> DataFrame:
+    """Digests that several rows share: copies do, and different rows by rare chance."""
+    digests = df.groupBy(F.xxhash64(*df.columns).alias("_digest")).agg(F.count(F.lit(1)).alias("_rows"))
+    return digests.where("_rows > 1").select("_digest")
+
+
+def drop_repeated_rows(df: DataFrame, repeated: DataFrame) -> DataFrame:
+    """:func:`drop_duplicate_rows`, given the stored :func:`repeated_digests` of ``df``.
+
+    Only rows with a repeated digest are shuffled and compared in every column; the
+    others have no copy. If very many digests repeat, all rows are.
+    """
+    found = repeated.count()
+    if found == 0:
+        return df
+    if found > MAX_BROADCAST_DIGESTS:
+        return drop_duplicate_rows(df)
+    same = F.xxhash64(*df.columns) == F.col("_digest")
+    single = df.join(F.broadcast(repeated), same, "left_anti")
+    return single.unionByName(drop_duplicate_rows(df.join(F.broadcast(repeated), same, "left_semi")))
+
+
 def parse_timestamps(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Parse timestamp texts in place; absent columns are skipped."""
     present = [c for c in columns if c in df.columns]
@@ -229,7 +259,11 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
 
 def clean_table(df: DataFrame, name: str) -> DataFrame:
     """De-duplicate, then parse timestamps, then fill text defaults."""
-    df = drop_duplicate_rows(df)
+    return convert_table(drop_duplicate_rows(df), name)
+
+
+def convert_table(df: DataFrame, name: str) -> DataFrame:
+    """Parse timestamps, then fill text defaults."""
     df = parse_timestamps(df, TIMESTAMP_COLUMNS.get(name, ()))
     return fill_defaults(df, TEXT_DEFAULTS.get(name, {}))
 
@@ -286,17 +320,20 @@ def write_staging(
 ) -> DataFrame:
     """Read, clean and replace each staging table; report rows read and staged.
 
-    Both counts are gathered with ``observe`` while the table is written, so each
-    raw table is scanned once. ``fmt="csv"`` reads exported CSV files named by
-    ``manifest`` (table name -> file name).
+    A first scan gathers digests of the rows, so that only repeated rows are shuffled
+    when the table is written. Both counts are gathered with ``observe`` on the way.
+    ``fmt="csv"`` reads exported CSV files named by ``manifest`` (table name -> file name).
     """
 
     def stage(name: str) -> tuple[str, int, int]:
         raw = read_raw(spark, raw_dir, name, fmt, manifest)
         seen, kept = Observation(f"read_{name}"), Observation(f"staged_{name}")
-        raw = raw.observe(seen, F.count(F.lit(1)).alias("n"))
-        staged = clean_table(raw, name).observe(kept, F.count(F.lit(1)).alias("n"))
-        staged.write.mode("overwrite").parquet(table_path(staging_dir, name))
+        repeated = repeated_digests(raw.observe(seen, F.count(F.lit(1)).alias("n"))).persist()
+        try:
+            staged = convert_table(drop_repeated_rows(raw, repeated), name).observe(kept, F.count(F.lit(1)).alias("n"))
+            staged.write.mode("overwrite").options(**STORED).parquet(table_path(staging_dir, name))
+        finally:
+            repeated.unpersist()
         return name, int(seen.get["n"]), int(kept.get["n"])
 
     summary = run_concurrently([lambda n=name: stage(n) for name in names])
@@ -311,7 +348,7 @@ def write_table(df: DataFrame, path: str) -> int:
     The count is gathered with ``observe`` during the write, not by a second pass.
     """
     seen = Observation("table_rows")
-    df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+    df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").options(**STORED).parquet(path)
     return int(seen.get["n"])
 
 

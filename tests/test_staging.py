@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 
-from marketlens.operators import model, sales, stats
+from marketlens.operators import customers, model, sales, stats
+from marketlens.sources import raw
 from marketlens.sources.raw import stage_tables
-from tests.example_tables import example_tables
+from tests.example_tables import example_tables, write_tables
 
 
 def test_copies_are_dropped_before_parsing(spark):
@@ -25,6 +26,39 @@ def test_copies_are_dropped_before_parsing(spark):
     assert counts["o1"] == 1 and counts["o3"] == 2
 
 
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_only_repeated_rows_are_shuffled_to_drop_copies(spark, monkeypatch):
+    orders = example_tables(spark)["shop_orders"]
+    assert _shuffles(raw.drop_repeated_rows(orders, raw.repeated_digests(orders))) == 0
+    nameless = spark.createDataFrame([(None,) * 8], orders.schema)
+    twice = orders.unionByName(orders.limit(2)).unionByName(nameless).unionByName(nameless)
+    whole = sorted(map(str, orders.unionByName(nameless).collect()))
+    for most in (raw.MAX_BROADCAST_DIGESTS, 1):
+        monkeypatch.setattr(raw, "MAX_BROADCAST_DIGESTS", most)
+        kept = raw.drop_repeated_rows(twice, raw.repeated_digests(twice))
+        assert sorted(map(str, kept.collect())) == whole
+
+
+def test_staging_counts_rows_before_and_after_copies_are_dropped(spark, scratch_dir):
+    tables = example_tables(spark)
+    orders = tables["shop_orders"]
+    write_tables({"shop_orders": orders.unionByName(orders.limit(2))}, f"{scratch_dir}/raw")
+    found = raw.write_staging(spark, f"{scratch_dir}/raw", f"{scratch_dir}/staging", ["shop_orders"]).first()
+    n = orders.count()
+    assert (found.rows_read, found.rows_staged) == (n + 2, n)
+    stored = spark.read.parquet(raw.table_path(f"{scratch_dir}/staging", "shop_orders"))
+    assert stored.count() == n and all(".zstd." in name for name in stored.inputFiles())
+
+
+def test_order_values_take_one_shuffle_by_order(spark):
+    columns = "customer_unique_id string, order_id string, order_purchase_timestamp timestamp_ntz, item_gmv_brl double"
+    base = customers.rfm_base(spark.createDataFrame([], columns))
+    assert _shuffles(base) == 2  # by order, then by person
+
+
 def test_text_defaults_after_parsing(spark):
     staged = stage_tables(example_tables(spark))
     reviews = staged["order_reviews"].collect()

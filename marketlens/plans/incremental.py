@@ -42,7 +42,7 @@ from marketlens.operators.forecasting import demand_rows
 from marketlens.operators.model import FACT_COLUMNS, build_fact
 from marketlens.operators.sales import category_col, monthly_growth
 from marketlens.parallel import run_concurrently
-from marketlens.sources.raw import FACT_INPUTS, RAW_SCHEMAS, apply_schema, parse_timestamps, stage_tables
+from marketlens.sources.raw import FACT_INPUTS, RAW_SCHEMAS, STORED, apply_schema, parse_timestamps, stage_tables
 
 BUCKET = "order_bucket"
 MONTH = "order_month_part"  # purchase month of the order
@@ -290,7 +290,7 @@ class FactStore:
         """
 
         def keep(rows: DataFrame, part: str) -> DataFrame:
-            rows.write.mode("overwrite").parquet(self._path("pending", part))
+            rows.write.mode("overwrite").options(**STORED).parquet(self._path("pending", part))
             return self._pending(part)
 
         fact = self._read(self._path("fact"))
@@ -362,7 +362,9 @@ class FactStore:
             elif name in BUCKETED_KEYS:
                 rows = rows.withColumn(BUCKET, key_bucket(BUCKETED_KEYS[name], self.buckets))
                 parts = [BUCKET]
-            rows.hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(self._path("raw", name))
+            rows.hint("rebalance", *parts).write.mode("append").options(**STORED).partitionBy(*parts).parquet(
+                self._path("raw", name)
+            )
 
         run_concurrently([lambda n=name, r=rows: append(n, r) for name, rows in batch.items()])
 
@@ -375,8 +377,8 @@ class FactStore:
         new = self._pending("new")
         before = self._pending("before")
         rows = new.unionByName(before.where(~F.col(AFFECTED)).drop(AFFECTED))
-        rows.hint("rebalance", MONTH, BUCKET).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
+        rows.hint("rebalance", MONTH, BUCKET).write.mode("overwrite").options(
+            partitionOverwriteMode="dynamic", **STORED
         ).partitionBy(MONTH, BUCKET).parquet(self._path("fact"))
 
     def _update_view(self, view: View, seq: int) -> None:

@@ -79,3 +79,11 @@ def test_rows_of_the_batch_are_not_matched_with_their_own_orders(spark, scratch_
     rows = FactStore(spark, scratch_dir)._rows(first, "order_items", first["shop_orders"])
     assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
     assert rows.count() == first["order_items"].count()
+
+
+def test_stored_tables_are_compressed_with_zstandard(spark, scratch_dir):
+    (first, _), _ = _batches(spark)
+    FactStore(spark, scratch_dir, buckets=1).merge("a", first)
+    for table in ("fact", "raw/order_items", "pending/before"):
+        files = spark.read.parquet(f"{scratch_dir}/{table}").inputFiles()
+        assert files and all(".zstd." in name for name in files), table

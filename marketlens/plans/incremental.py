@@ -16,7 +16,8 @@ Merging a batch recomputes the fact rows of every *affected* order (an order
 with a row in the batch, or whose customer, products or category names appear
 in it) and rewrites only the touched (month, bucket) partitions. The order ids of the
 fact tell in which months the affected orders lie, so a batch of new orders reads no
-older raw rows.
+older raw rows. Orders are told apart by a digest of their id, which takes a quarter of
+its space. If two ids share one, both orders are recomputed, with the same result.
 
 All that a merge will write is computed and stored under ``pending`` before the first
 table changes. A merge that stopped half-way is finished by merging the same batch
@@ -36,18 +37,28 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.dates import month_label, week_start
+from marketlens.functions.dates import month_label, parse_timestamp, week_start
 from marketlens.functions.money import USD_RATE, cents_to_amount, to_cents
 from marketlens.operators.forecasting import demand_rows
 from marketlens.operators.model import FACT_COLUMNS, build_fact
 from marketlens.operators.sales import category_col, monthly_growth
 from marketlens.parallel import run_concurrently
-from marketlens.sources.raw import FACT_INPUTS, RAW_SCHEMAS, STORED, apply_schema, parse_timestamps, stage_tables
+from marketlens.sources.raw import (
+    FACT_INPUTS,
+    MAX_BROADCAST_DIGESTS,
+    RAW_SCHEMAS,
+    STORED,
+    apply_schema,
+    convert_table,
+    stage_tables,
+)
 
 BUCKET = "order_bucket"
 MONTH = "order_month_part"  # purchase month of the order
 NO_MONTH = "none"  # an order without a purchase time, or rows whose order has not arrived
 AFFECTED = "affected"  # whether the merge replaces a stored fact row
+ORDER = "order_digest"
+FILES_PER_PARTITION = 8  # of the fact, on average; with more, a merge joins them
 ORDER_TABLES = ("shop_orders", "order_items", "order_payments", "order_reviews")
 
 # Other stored raw tables are looked up by key: their rows are partitioned by a bucket of it.
@@ -58,9 +69,14 @@ def key_bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def purchase_month_part() -> Column:
+def order_digest() -> Column:
+    return F.xxhash64("order_id").alias(ORDER)
+
+
+def purchase_month_part(bought: Column | None = None) -> Column:
     """The partition month of an order's rows."""
-    return F.coalesce(month_label(F.col("order_purchase_timestamp")), F.lit(NO_MONTH))
+    bought = F.col("order_purchase_timestamp") if bought is None else bought
+    return F.coalesce(month_label(bought), F.lit(NO_MONTH))
 
 
 def matching(rows: DataFrame, keys: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
@@ -69,20 +85,41 @@ def matching(rows: DataFrame, keys: DataFrame, key: str, how: str = "left_semi")
     return rows.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), how)
 
 
-def _not_stored(rows: DataFrame, stored: DataFrame | None, key: str | None) -> DataFrame:
-    """The distinct ``rows`` that are not among the ``stored`` ones.
-
-    Both are partitioned by ``key``, which copies share, so that a join on it can follow
-    without another shuffle.
-    """
+def _not_stored(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The distinct ``rows`` that are not among the ``stored`` ones, compared in every column."""
     both = rows.withColumn("_new", F.lit(True))
     if stored is not None:
         both = both.unionByName(stored.withColumn("_new", F.lit(False)))
-    if key:
-        both = both.repartition(key)
     return both.groupBy(*rows.columns).agg(F.bool_and("_new").alias("_new")).where("_new").drop("_new")
 
 
+def _repeated_digests(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Digests of ``rows`` that another of them or a ``stored`` row shares."""
+    digest = F.xxhash64(*rows.columns).alias("_digest")
+    seen = rows.select(digest, F.lit(True).alias("_new"))
+    if stored is not None:
+        seen = seen.unionByName(stored.select(digest, F.lit(False).alias("_new")))
+    counts = seen.groupBy("_digest").agg(F.count(F.lit(1)).alias("_rows"), F.bool_or("_new").alias("_new"))
+    return counts.where("_new AND _rows > 1").select("_digest")
+
+
+def _rows_to_add(rows: DataFrame, stored: DataFrame | None, repeated: DataFrame) -> DataFrame:
+    """:func:`_not_stored`, given the cached :func:`_repeated_digests`.
+
+    Only rows with a repeated digest are shuffled and compared; the others have no copy.
+    """
+    found = repeated.count()
+    if found == 0:
+        return rows
+    if found > MAX_BROADCAST_DIGESTS:
+        return _not_stored(rows, stored)
+    same = F.xxhash64(*rows.columns) == F.col("_digest")
+    alike = [
+        None if part is None else part.join(F.broadcast(repeated), same, "left_semi") for part in (rows, stored)
+    ]
+    return rows.join(F.broadcast(repeated), same, "left_anti").unionByName(_not_stored(*alike))
+
+
 @dataclass(frozen=True)
 class View:
     """An additive aggregate of fact rows: contributions summed per key."""
@@ -229,11 +266,12 @@ class FactStore:
         """The batch's rows of ``name`` and the stored ones that ``keys`` (if given) may need.
 
         Every order with a row in the batch is affected, so only stored order rows are
-        matched. Customers and products are matched by the joins that build the fact.
+        matched, with the digests in ``keys``. Customers and products are matched by the
+        joins that build the fact.
         """
         stored = self._stored_rows(name, keys, months)
         if stored is not None and keys is not None and name in ORDER_TABLES:
-            stored = matching(stored, keys, "order_id")
+            stored = self._of_orders(stored, keys)
         parts = [rows for rows in (stored, batch.get(name)) if rows is not None]
         if not parts:
             return self.spark.createDataFrame([], _schema_text(name))
@@ -252,15 +290,20 @@ class FactStore:
             return False
         # Cached rows are recomputed from the batch's source if an executor is lost.
         batch = {name: apply_schema(df, name).persist() for name, df in batch.items()}
+        cached = list(batch.values())
         try:
-            if not self._is_prepared(batch_id):
-                self._prepare(batch_id, batch)
-            self._append_raw_rows(batch)
+            prepared = self._is_prepared(batch_id)
+            if not prepared:
+                self._find_orders(batch)
+            added = self._added_rows(batch, cached)
+            if not prepared:
+                self._prepare(batch_id, added)
+            self._append_raw_rows(added)
             self._replace_fact_partitions()
             run_concurrently([lambda v=view: self._update_view(v, last + 1) for view in self.views])
             self._commit(last + 1, batch_id)
         finally:
-            for df in batch.values():
+            for df in cached:
                 df.unpersist()
         return True
 
@@ -281,105 +324,163 @@ class FactStore:
             raise RuntimeError(f"batch {row.batch_id!r} stopped half-way; merge it again before {batch_id!r}")
         return False
 
-    def _prepare(self, batch_id: str, batch: Mapping[str, DataFrame]) -> None:
-        """Store under ``pending`` what the merge changes, and last the batch's id.
+    def _keep(self, rows: DataFrame, part: str) -> DataFrame:
+        rows.write.mode("overwrite").options(**STORED).parquet(self._path("pending", part))
+        return self._pending(part)
+
+    def _find_orders(self, batch: Mapping[str, DataFrame]) -> None:
+        """Store the affected orders and their months, and again those that have stored rows."""
+        orders = self._keep(self._affected_orders(batch, self._read(self._path("fact"))), "orders")
+        self._keep(orders.where("known").select(ORDER), "known")
+
+    def _months(self) -> list[str]:
+        """The months in which the affected orders lie."""
+        return [row[0] for row in self._pending("orders").select(F.explode("months")).distinct().collect()]
 
-        ``orders`` are the affected orders and their months, ``new`` their fact rows
-        after the merge, ``before`` all rows now in the same partitions, those of
-        affected orders marked.
+    def _few_known(self) -> bool:
+        """Whether the affected orders with stored rows are few enough to be sent to every task.
+
+        They are unless many rows come in another batch than their order.
         """
+        return self._pending("known").count() <= MAX_BROADCAST_DIGESTS
 
-        def keep(rows: DataFrame, part: str) -> DataFrame:
-            rows.write.mode("overwrite").options(**STORED).parquet(self._path("pending", part))
-            return self._pending(part)
+    def _of_orders(self, rows: DataFrame, orders: DataFrame) -> DataFrame:
+        return rows.join(orders, order_digest() == orders[ORDER], "left_semi")
 
-        fact = self._read(self._path("fact"))
-        orders = keep(self._affected_orders(batch, fact), "orders")
-        months = [row[0] for row in orders.select(F.explode("months")).distinct().collect()]
-
-        staged = {name: self._rows(batch, name, orders, months) for name in ORDER_TABLES}
-        staged["customers"] = self._rows(batch, "customers", staged["shop_orders"])
-        staged["products"] = self._rows(batch, "products", staged["order_items"])
-        staged["category_names"] = self._rows(batch, "category_names")
-        new = keep(
-            build_fact(stage_tables(staged), self.usd_rate).withColumns(
+    def _added_rows(self, batch: Mapping[str, DataFrame], cached: list[DataFrame]) -> dict[str, DataFrame]:
+        """The batch's distinct rows that are not stored yet (exact copies change nothing)."""
+        months, few = self._months(), self._few_known()
+
+        def find(name: str, rows: DataFrame) -> DataFrame:
+            stored = self._stored_rows(name, rows, months)
+            if stored is not None and name in ORDER_TABLES and few:
+                stored = self._of_orders(stored, F.broadcast(self._pending("known")))
+            repeated = _repeated_digests(rows, stored).persist()
+            cached.append(repeated)
+            return _rows_to_add(rows, stored, repeated)
+
+        found = run_concurrently([lambda n=name, r=rows: find(n, r) for name, rows in batch.items()])
+        return dict(zip(batch, found))
+
+    def _prepare(self, batch_id: str, added: Mapping[str, DataFrame]) -> None:
+        """Store under ``pending`` what the merge changes, and last the batch's id.
+
+        ``new`` are the affected orders' fact rows after the merge, ``before`` all rows
+        now in the same partitions, those of affected orders marked. Stored and added
+        rows are distinct, so only the columns that the fact needs are shuffled.
+        """
+        months, known = self._months(), self._pending("known")
+        if self._few_known():
+            known = F.broadcast(known)
+        raw = {name: self._rows(added, name, known, months) for name in ORDER_TABLES}
+        raw["customers"] = self._rows(added, "customers", raw["shop_orders"])
+        raw["products"] = self._rows(added, "products", raw["order_items"])
+        raw["category_names"] = self._rows(added, "category_names")
+        staged = {name: convert_table(rows, name) for name, rows in raw.items()}
+        new = self._keep(
+            build_fact(staged, self.usd_rate).withColumns(
                 {BUCKET: key_bucket("order_id", self.buckets), MONTH: purchase_month_part()}
             ),
             "new",
         )
+        fact = self._read(self._path("fact"))
         if fact is None:
             touched = new.limit(0)
         else:
             # An order keeps its purchase month, so the new rows name every partition to replace.
             cells = new.select(MONTH, BUCKET).distinct()
             touched = fact.where(F.col(MONTH).isin(months)).join(F.broadcast(cells), [MONTH, BUCKET], "left_semi")
-        touched = touched.select(new.columns)
-        wanted = orders.select(F.col("order_id").alias("_wanted"), F.lit(True).alias("_found"))
-        marked = touched.join(wanted, F.col("order_id").eqNullSafe(F.col("_wanted")), "left")
-        keep(marked.select(*new.columns, F.col("_found").isNotNull().alias(AFFECTED)), "before")
-        keep(self.spark.createDataFrame([(batch_id,)], "batch_id string"), "batch")
+        marked = touched.select(*new.columns, order_digest().alias("_order")).join(
+            known.withColumnRenamed(ORDER, "_known"), F.col("_order") == F.col("_known"), "left"
+        )
+        self._keep(marked.select(*new.columns, F.col("_known").isNotNull().alias(AFFECTED)), "before")
+        self._keep(self.spark.createDataFrame([(batch_id,)], "batch_id string"), "batch")
 
     def _affected_orders(self, batch: Mapping[str, DataFrame], fact: DataFrame | None) -> DataFrame:
-        """``(order_id, months)``: orders whose fact rows can change, and the months they lie in."""
-        ids = [batch[t].select("order_id") for t in ORDER_TABLES if t in batch]
-        months = []
-        if "shop_orders" in batch:
-            bought = parse_timestamps(batch["shop_orders"], ["order_purchase_timestamp"])
-            months.append(bought.select("order_id", purchase_month_part().alias(MONTH)))
+        """``(order_digest, months, known)``: orders whose fact rows can change, the months they
+        lie in, and whether rows of them are stored."""
+        seen = []
+
+        def see(rows: DataFrame, affected: bool, known: bool, month: Column | None = None) -> None:
+            month = F.lit(None).cast("string") if month is None else month
+            seen.append(
+                rows.select(
+                    order_digest(), month.alias(MONTH), F.lit(affected).alias(AFFECTED), F.lit(known).alias("known")
+                )
+            )
+
+        for name in ORDER_TABLES:
+            if name == "shop_orders" and name in batch:
+                see(batch[name], True, False, purchase_month_part(parse_timestamp(F.col("order_purchase_timestamp"))))
+            elif name in batch:
+                see(batch[name], True, False)
+            waiting = self._stored_rows(name, months=[])
+            if waiting is not None:
+                see(waiting, False, True)
         if fact is not None:
-            months.append(fact.select("order_id", MONTH))
+            see(fact, False, True, F.col(MONTH))
             if "customers" in batch:
-                ids.append(matching(fact, batch["customers"], "customer_id").select("order_id"))
+                see(matching(fact, batch["customers"], "customer_id"), True, True)
             if "products" in batch:
-                ids.append(matching(fact, batch["products"], "product_id").select("order_id"))
+                see(matching(fact, batch["products"], "product_id"), True, True)
             if "category_names" in batch:
                 staged = stage_tables({"products": self._rows(batch, "products"), "category_names": batch["category_names"]})
                 renamed = matching(staged["products"], staged["category_names"], "product_category_name")
-                ids.append(matching(fact, renamed, "product_id").select("order_id"))
-        if not ids:
-            return self.spark.createDataFrame([], "order_id string, months array<string>")
-        affected = reduce(DataFrame.unionByName, ids).distinct()
-        if not months:
-            return affected.withColumn("months", F.array().cast("array<string>"))
-        known = matching(reduce(DataFrame.unionByName, months), affected, "order_id")
-        waiting = affected.withColumn(MONTH, F.lit(None).cast("string"))
-        return known.unionByName(waiting).groupBy("order_id").agg(F.sort_array(F.collect_set(MONTH)).alias("months"))
-
-    def _append_raw_rows(self, batch: Mapping[str, DataFrame]) -> None:
-        """Append the batch's rows that are not stored yet (exact copies change nothing)."""
-        orders = self._pending("orders")
-        months = [row[0] for row in orders.select(F.explode("months")).distinct().collect()]
-        place = orders.select("order_id", F.get("months", F.lit(0)).alias(MONTH))
+                see(matching(fact, renamed, "product_id"), True, True)
+        if not seen:
+            return self.spark.createDataFrame([], f"{ORDER} bigint, months array<string>, known boolean")
+        orders = reduce(DataFrame.unionByName, seen).groupBy(ORDER).agg(
+            F.sort_array(F.collect_set(MONTH)).alias("months"),
+            F.bool_or("known").alias("known"),
+            F.bool_or(AFFECTED).alias(AFFECTED),
+        )
+        return orders.where(AFFECTED).drop(AFFECTED)
+
+    def _append_raw_rows(self, added: Mapping[str, DataFrame]) -> None:
+        """Append the rows to the stored raw tables.
+
+        Each task writes its own file to a partition; gathering them first would shuffle
+        every row once more.
+        """
+        place = self._pending("orders").select(ORDER, F.get("months", F.lit(0)).alias(MONTH))
 
         def append(name: str, rows: DataFrame) -> None:
-            stored = self._stored_rows(name, rows, months)
-            rows = _not_stored(rows, stored, "order_id" if name in ORDER_TABLES else BUCKETED_KEYS.get(name))
-            parts = []
-            if name in ORDER_TABLES:
-                # Rows without an order id lie in the part that every merge reads.
-                rows = rows.join(place, "order_id", "left").fillna(NO_MONTH, [MONTH])
+            columns, parts = rows.columns, []
+            if name == "shop_orders":
+                rows = rows.withColumn(MONTH, purchase_month_part(parse_timestamp(F.col("order_purchase_timestamp"))))
+                parts = [MONTH]
+            elif name in ORDER_TABLES:
+                rows = rows.withColumn(ORDER, order_digest()).join(place, ORDER, "left").fillna(NO_MONTH, [MONTH])
                 parts = [MONTH]
             elif name in BUCKETED_KEYS:
                 rows = rows.withColumn(BUCKET, key_bucket(BUCKETED_KEYS[name], self.buckets))
                 parts = [BUCKET]
-            rows.hint("rebalance", *parts).write.mode("append").options(**STORED).partitionBy(*parts).parquet(
+            rows.select(*columns, *parts).write.mode("append").options(**STORED).partitionBy(*parts).parquet(
                 self._path("raw", name)
             )
 
-        run_concurrently([lambda n=name, r=rows: append(n, r) for name, rows in batch.items()])
+        run_concurrently([lambda n=name, r=rows: append(n, r) for name, rows in added.items()])
 
     def _replace_fact_partitions(self) -> None:
         """Replace the touched (month, bucket) partitions by their kept and their new rows.
 
         Fresh orders land in the current months, so a batch of new orders rewrites only
-        recent partitions; late rows touch a few partitions of older months.
+        recent partitions; late rows touch a few partitions of older months. Kept rows
+        still lie together as they were stored, so they are only shuffled to join the
+        files of partitions that have many, or if marking them shuffled them.
         """
         new = self._pending("new")
-        before = self._pending("before")
-        rows = new.unionByName(before.where(~F.col(AFFECTED)).drop(AFFECTED))
-        rows.hint("rebalance", MONTH, BUCKET).write.mode("overwrite").options(
-            partitionOverwriteMode="dynamic", **STORED
-        ).partitionBy(MONTH, BUCKET).parquet(self._path("fact"))
+        kept = self._pending("before").where(~F.col(AFFECTED)).drop(AFFECTED)
+        fact = self._read(self._path("fact"))
+        files = [] if fact is None else fact.inputFiles()
+        partitions = {name.rsplit("/", 1)[0] for name in files}
+        if not self._few_known() or len(files) > FILES_PER_PARTITION * len(partitions):
+            rows = new.unionByName(kept).hint("rebalance", MONTH, BUCKET)
+        else:
+            rows = new.hint("rebalance", MONTH, BUCKET).unionByName(kept)
+        rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **STORED).partitionBy(
+            MONTH, BUCKET
+        ).parquet(self._path("fact"))
 
     def _update_view(self, view: View, seq: int) -> None:
         """New view version = previous version + contributions(new) - contributions(old)."""

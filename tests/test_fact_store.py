@@ -87,3 +87,14 @@ def test_stored_tables_are_compressed_with_zstandard(spark, scratch_dir):
     for table in ("fact", "raw/order_items", "pending/before"):
         files = spark.read.parquet(f"{scratch_dir}/{table}").inputFiles()
         assert files and all(".zstd." in name for name in files), table
+
+
+def test_only_repeated_rows_are_compared_with_stored_ones(spark, scratch_dir):
+    (first, second), _ = _batches(spark)
+    store = FactStore(spark, scratch_dir, buckets=1)
+    store.merge("a", first)
+    store._find_orders(second)
+    added = store._added_rows(second, [])
+    assert sorted(row.order_id for row in added["shop_orders"].collect()) == ["o2", "o5", "o6"]
+    assert added["customers"].count() == 4  # none is repeated: they are taken as they are
+    assert "Aggregate" not in added["customers"]._jdf.queryExecution().optimizedPlan().toString()
